@@ -7,6 +7,8 @@ executor never forces a recompute from the start and plans stay small.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -20,6 +22,10 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        # A single-machine session has no shared folder; its own temp space serves.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="hirelake-checkpoints-"))
+        return sc.getCheckpointDir()
     return None
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import company_key
-from hirelake.operators import dedup, enrich, gates, relevance, salary, tagging
+from hirelake.operators import dedup, enrich, evidence, gates, relevance, salary, tagging
 from hirelake.sources.tables import latest_time, read_table
 
 
@@ -138,3 +138,14 @@ def duplicate_rate_by_source(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.coalesce("__known", F.lit(False))).alias("known"),
         F.count_if(F.col("seq") != F.col("__first")).alias("repeats"),
     )
+
+
+def salary_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per company and title: the first top-five search snippet stating a pay range."""
+    return evidence.salary_evidence(_t(spark, folder, "snippets"))
+
+
+def office_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per company: cities named in its top-five office search snippets."""
+    vocab = tagging.load_cities(_t(spark, folder, "city_terms"))
+    return evidence.office_evidence(_t(spark, folder, "snippets"), vocab)

@@ -307,3 +307,97 @@ def score_quantiles_by_source(spark: SparkSession, folder: str) -> DataFrame:
 def approx_top_skills(spark: SparkSession, folder: str) -> DataFrame:
     """Skills carried by more than a tenth of stored jobs, with counts."""
     return analytics.approx_top_skills(_t(spark, folder, "jobs"))
+
+
+def export_records(jobs: DataFrame) -> DataFrame:
+    """Stored jobs as flat records: comma-joined lists, 0/1 flags, ISO-8601 UTC times."""
+    micros = F.unix_micros("created_at") % 1000000
+    iso = F.when(micros == 0, F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ssxxx")).otherwise(
+        F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
+    )
+    return jobs.select(
+        "id", "source", "external_id", "title", "company", "location", "description", "apply_link",
+        F.array_join("skills", ",").alias("skills"),
+        F.col("is_mnc").cast("int").alias("is_mnc"),
+        F.col("is_product_based").cast("int").alias("is_product_based"),
+        F.array_join("indian_cities", ",").alias("indian_cities"),
+        "salary", "experience", "relevance_score", "fingerprint", "status", iso.alias("created_at"), "run_id",
+    )
+
+
+def write_json_records(records: DataFrame, path: str) -> None:
+    """Write records as JSON lines files into a folder (non-ASCII kept as is)."""
+    records.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+
+
+def export_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored jobs as flat export records."""
+    return export_records(_t(spark, folder, "jobs"))
+
+
+JOB_TYPES = {
+    "id": "bigint", "source": "string", "external_id": "string", "title": "string", "company": "string",
+    "location": "string", "description": "string", "apply_link": "string", "skills": "array<string>",
+    "is_mnc": "boolean", "is_product_based": "boolean", "indian_cities": "array<string>", "salary": "string",
+    "experience": "string", "relevance_score": "double", "fingerprint": "string", "status": "string",
+    "created_at": "timestamp", "run_id": "bigint",
+}
+JOB_DEFAULTS = {"experience": "", "status": "not_applied", "salary": "", "source": "", "external_id": ""}
+
+
+def conform_jobs(jobs: DataFrame) -> DataFrame:
+    """Any older or flat jobs table in the typed schema.
+
+    Comma-joined list columns (`skills`, `indian_cities`, or their `_csv`
+    forms) become arrays, 0/1 flags become booleans, ISO text times become
+    timestamps, and missing columns take their defaults.
+    """
+    cols = {c.lower(): c for c in jobs.columns}
+    out = []
+    for name, typ in JOB_TYPES.items():
+        src = cols.get(name) or cols.get(f"{name}_csv")
+        if src is None:
+            default = JOB_DEFAULTS.get(name)
+            out.append((F.lit(default) if default is not None else F.lit(None)).cast(typ).alias(name))
+            continue
+        field = jobs.schema[src].dataType.simpleString()
+        c = F.col(src)
+        if typ == "array<string>" and field == "string":
+            c = F.when((c.isNull()) | (c == ""), F.array().cast("array<string>")).otherwise(F.split(c, ","))
+        elif typ == "boolean" and field != "boolean":
+            c = F.coalesce(c.cast("string").isin("1", "true", "True"), F.lit(False))
+        elif typ == "timestamp" and field == "string":
+            c = F.to_timestamp(c)
+        out.append(c.cast(typ).alias(name))
+    return jobs.select(*out)
+
+
+def conform_ledger(applications: DataFrame) -> DataFrame:
+    """The ledger in its typed schema; a missing run_id is null."""
+    cols = set(applications.columns)
+    return applications.select(
+        F.col("id").cast("bigint"), F.col("job_id").cast("bigint"), F.col("portal").cast("string"),
+        F.col("status").cast("string"), F.coalesce(F.col("details").cast("string"), F.lit("")).alias("details"),
+        F.col("attempted_at").cast("timestamp"),
+        (F.col("run_id") if "run_id" in cols else F.lit(None)).cast("bigint").alias("run_id"),
+    )
+
+
+def conform_runs(run_log: DataFrame) -> DataFrame:
+    """Run records in their typed schema; missing counters are 0 and errors ''."""
+    cols = set(run_log.columns)
+
+    def num(c):
+        return F.coalesce(F.col(c).cast("bigint") if c in cols else F.lit(None).cast("bigint"), F.lit(0)).alias(c)
+
+    return run_log.select(
+        F.col("id").cast("bigint"), F.col("started_at").cast("timestamp"), F.col("finished_at").cast("timestamp"),
+        num("fetched_count"), num("stored_count"), num("email_count"),
+        F.coalesce(F.col("errors").cast("string") if "errors" in cols else F.lit(None).cast("string"), F.lit("")).alias("errors"),
+        num("dup"), num("not_remote"), num("filtered"), num("invalid"),
+    )
+
+
+def conform_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored jobs table loaded into the typed schema."""
+    return conform_jobs(_t(spark, folder, "jobs"))
