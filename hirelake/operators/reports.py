@@ -155,15 +155,20 @@ def period_counts(jobs: DataFrame, as_of: Column) -> DataFrame:
 
 
 def status_totals(jobs: DataFrame, applications: DataFrame) -> DataFrame:
-    """Total jobs and applied/emailed/failed event counts; zeros when empty."""
-    j = jobs.agg(F.count(F.lit(1)).alias("total_jobs"))
-    a = applications.agg(
+    """Total jobs and applied/emailed/failed event counts; zeros when empty.
+
+    One global aggregate over both tables stacked: each job row contributes
+    to the job total, each ledger row to its status count.
+    """
+    stacked = jobs.select(F.lit(True).alias("is_job"), F.lit(None).cast("string").alias("status")).unionByName(
+        applications.select(F.lit(False).alias("is_job"), "status")
+    )
+    return stacked.agg(
+        F.count_if(F.col("is_job")).alias("total_jobs"),
         F.count_if(F.col("status") == "applied").alias("applied"),
         F.count_if(F.col("status") == "emailed").alias("emailed"),
         F.count_if(F.col("status") == "failed").alias("failed"),
     )
-    # Both sides are single global-aggregate rows, so this join is 1 x 1.
-    return j.crossJoin(a).select("total_jobs", "applied", "emailed", "failed")
 
 
 def source_counts(jobs: DataFrame) -> DataFrame:
