@@ -2,7 +2,8 @@
 
 Each statement reads the tables registered as views under their own
 names and returns the query's columns. Only queries whose result plain
-SQL states exactly are listed here.
+SQL states exactly are listed here. Stored times are UTC instants; they are
+returned as plain UTC timestamps, the form Spark returns them in.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ SELECT source, count(*) AS jobs FROM jobs GROUP BY source ORDER BY jobs DESC, so
 """
 
 UNSENT_JOBS_SQL = """
-SELECT id, title, company, relevance_score, created_at FROM jobs
+SELECT id, title, company, relevance_score, CAST(created_at AS TIMESTAMP) AS created_at FROM jobs
 WHERE id NOT IN (SELECT job_id FROM applications WHERE status IN ('emailed', 'applied') AND job_id IS NOT NULL)
 """
 
@@ -43,16 +44,16 @@ FROM (SELECT DISTINCT job_id FROM applications) a LEFT JOIN jobs j ON j.id = a.j
 """
 
 DIGEST_PER_RUN_SQL = """
-SELECT a.run_id, count(*) AS events, count(DISTINCT a.job_id) AS jobs, min(a.attempted_at) AS first_at,
-       max(a.attempted_at) AS last_at, max(r.email_count) AS logged_email_count
+SELECT a.run_id, count(*) AS events, count(DISTINCT a.job_id) AS jobs, CAST(min(a.attempted_at) AS TIMESTAMP) AS first_at,
+       CAST(max(a.attempted_at) AS TIMESTAMP) AS last_at, max(r.email_count) AS logged_email_count
 FROM applications a LEFT JOIN run_log r ON r.id = a.run_id
 WHERE a.status = 'emailed' AND a.run_id IS NOT NULL
 GROUP BY a.run_id
 """
 
 DEDUPE_LEDGER_SQL = """
-SELECT min(id) AS id, job_id, portal, status, details, attempted_at, run_id
-FROM applications GROUP BY job_id, portal, status, details, attempted_at, run_id
+SELECT min(id) AS id, job_id, portal, status, details, CAST(attempted_at AS TIMESTAMP) AS attempted_at, run_id
+FROM applications GROUP BY job_id, portal, status, details, applications.attempted_at, run_id
 """
 
 CLASSIFY_PORTALS_SQL = """
