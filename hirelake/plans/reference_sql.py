@@ -86,6 +86,12 @@ WITH f AS (
 SELECT fingerprint, min(seq) AS seq, count(*) AS copies FROM f GROUP BY fingerprint
 """
 
+RELANDED_PAYLOADS_SQL = """
+SELECT payload_id, first_id, feed FROM (
+  SELECT payload_id, feed, min(payload_id) OVER (PARTITION BY feed, context, body) AS first_id FROM payloads)
+WHERE payload_id <> first_id
+"""
+
 REFERENCE_SQL = {
     "status_totals": STATUS_TOTALS_SQL,
     "source_counts": SOURCE_COUNTS_SQL,
@@ -97,4 +103,5 @@ REFERENCE_SQL = {
     "classify_portals": CLASSIFY_PORTALS_SQL,
     "city_demand": CITY_DEMAND_SQL,
     "keep_first": KEEP_FIRST_SQL,
+    "relanded_payloads": RELANDED_PAYLOADS_SQL,
 }

@@ -6,13 +6,14 @@ import os
 import duckdb
 import pytest
 
-from hirelake.plans import reference_sql, postings, stored
+from hirelake.plans import ingestion, reference_sql, postings, stored
 
 QUERIES = {
     "status_totals": stored.status_totals, "source_counts": stored.source_counts,
     "unsent_jobs": stored.unsent_jobs, "build_digest": stored.build_digest, "lookup_jobs": stored.lookup_jobs,
     "digest_per_run": stored.digest_per_run, "dedupe_ledger": stored.dedupe_ledger,
     "classify_portals": stored.classify_portals, "city_demand": stored.city_demand, "keep_first": postings.keep_first,
+    "relanded_payloads": ingestion.relanded_payloads,
 }
 
 
@@ -34,7 +35,7 @@ def test_query_matches_reference_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("jobs", "applications", "run_log", "postings"):
+    for t in ("jobs", "applications", "run_log", "postings", "payloads"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
     want = con.execute(reference_sql.REFERENCE_SQL[name]).fetchall()
     df = QUERIES[name](spark, folder)
