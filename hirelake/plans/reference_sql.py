@@ -92,6 +92,28 @@ SELECT payload_id, first_id, feed FROM (
 WHERE payload_id <> first_id
 """
 
+APPLY_STATUS_EVENTS_SQL = """
+WITH e AS (
+  SELECT job_id, status, attempted_at,
+         row_number() OVER (PARTITION BY job_id ORDER BY attempted_at DESC, id DESC) AS r
+  FROM applications WHERE status IN ('applied', 'failed'))
+SELECT j.id, coalesce(e.status, j.status) AS status, CAST(e.attempted_at AS TIMESTAMP) AS last_event_at
+FROM jobs j LEFT JOIN e ON e.job_id = j.id AND e.r = 1
+"""
+
+PORTAL_FUNNEL_SQL = f"""
+WITH cp AS ({CLASSIFY_PORTALS_SQL}),
+f AS (
+  SELECT cp.portal,
+         EXISTS (SELECT 1 FROM applications a WHERE a.job_id = cp.id AND a.status = 'emailed') AS emailed,
+         EXISTS (SELECT 1 FROM applications a WHERE a.job_id = cp.id AND a.status = 'applied') AS applied,
+         EXISTS (SELECT 1 FROM applications a WHERE a.job_id = cp.id AND a.status = 'failed') AS failed
+  FROM cp)
+SELECT portal, count(*) AS jobs, count_if(emailed) AS emailed, count_if(applied) AS applied,
+       count_if(failed) AS failed, count_if(applied) / count(*) AS applied_rate
+FROM f GROUP BY portal
+"""
+
 REFERENCE_SQL = {
     "status_totals": STATUS_TOTALS_SQL,
     "source_counts": SOURCE_COUNTS_SQL,
@@ -104,4 +126,6 @@ REFERENCE_SQL = {
     "city_demand": CITY_DEMAND_SQL,
     "keep_first": KEEP_FIRST_SQL,
     "relanded_payloads": RELANDED_PAYLOADS_SQL,
+    "apply_status_events": APPLY_STATUS_EVENTS_SQL,
+    "portal_funnel": PORTAL_FUNNEL_SQL,
 }

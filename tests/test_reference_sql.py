@@ -14,6 +14,7 @@ QUERIES = {
     "digest_per_run": stored.digest_per_run, "dedupe_ledger": stored.dedupe_ledger,
     "classify_portals": stored.classify_portals, "city_demand": stored.city_demand, "keep_first": postings.keep_first,
     "relanded_payloads": ingestion.relanded_payloads,
+    "apply_status_events": stored.apply_status_events, "portal_funnel": stored.portal_funnel,
 }
 
 
