@@ -114,6 +114,15 @@ SELECT portal, count(*) AS jobs, count_if(emailed) AS emailed, count_if(applied)
 FROM f GROUP BY portal
 """
 
+TIME_TO_APPLY_SQL = """
+WITH fa AS (SELECT job_id, min(attempted_at) AS t FROM applications WHERE status = 'applied' GROUP BY job_id)
+SELECT j.id, CAST(fa.t AS TIMESTAMP) AS first_applied_at,
+       (epoch_us(fa.t) - epoch_us(j.created_at)) / 3600000000.0 AS hours,
+       EXISTS (SELECT 1 FROM applications a
+               WHERE a.job_id = j.id AND a.status = 'emailed' AND a.attempted_at <= fa.t) AS emailed_before
+FROM jobs j JOIN fa ON fa.job_id = j.id
+"""
+
 REFERENCE_SQL = {
     "status_totals": STATUS_TOTALS_SQL,
     "source_counts": SOURCE_COUNTS_SQL,
@@ -128,4 +137,5 @@ REFERENCE_SQL = {
     "relanded_payloads": RELANDED_PAYLOADS_SQL,
     "apply_status_events": APPLY_STATUS_EVENTS_SQL,
     "portal_funnel": PORTAL_FUNNEL_SQL,
+    "time_to_apply": TIME_TO_APPLY_SQL,
 }
