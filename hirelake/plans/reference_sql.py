@@ -123,6 +123,22 @@ SELECT j.id, CAST(fa.t AS TIMESTAMP) AS first_applied_at,
 FROM jobs j JOIN fa ON fa.job_id = j.id
 """
 
+# The end of the recorded data, the default instant of 'today' and of ages.
+LATEST_TIME_SQL = """
+SELECT max(x) FROM (
+  SELECT max(created_at) AS x FROM jobs UNION ALL
+  SELECT max(attempted_at) FROM applications UNION ALL
+  SELECT max(started_at) FROM run_log)
+"""
+
+PERIOD_COUNTS_SQL = f"""
+WITH d AS (SELECT CAST(({LATEST_TIME_SQL}) AS DATE) AS d)
+SELECT count_if(CAST(created_at AS DATE) = (SELECT d FROM d)) AS today,
+       count_if(CAST(created_at AS DATE) = (SELECT d FROM d) - 1) AS yesterday,
+       count_if(CAST(created_at AS DATE) < (SELECT d FROM d) - 1) AS older
+FROM jobs
+"""
+
 REFERENCE_SQL = {
     "status_totals": STATUS_TOTALS_SQL,
     "source_counts": SOURCE_COUNTS_SQL,
@@ -138,4 +154,5 @@ REFERENCE_SQL = {
     "apply_status_events": APPLY_STATUS_EVENTS_SQL,
     "portal_funnel": PORTAL_FUNNEL_SQL,
     "time_to_apply": TIME_TO_APPLY_SQL,
+    "period_counts": PERIOD_COUNTS_SQL,
 }
