@@ -139,6 +139,21 @@ SELECT count_if(CAST(created_at AS DATE) = (SELECT d FROM d)) AS today,
 FROM jobs
 """
 
+BACKLOG_AGE_SQL = f"""
+WITH t AS (SELECT ({LATEST_TIME_SQL}) AS as_of),
+u AS (
+  SELECT relevance_score, created_at FROM jobs
+  WHERE id NOT IN (SELECT job_id FROM applications WHERE status IN ('emailed', 'applied') AND job_id IS NOT NULL)),
+a AS (
+  SELECT relevance_score, created_at > (SELECT as_of FROM t) AS future,
+         trunc((epoch_us((SELECT as_of FROM t)) - epoch_us(created_at)) / 86400000000.0) AS age_days
+  FROM u)
+SELECT CASE WHEN future THEN 'future' WHEN age_days <= 1 THEN '0-1' WHEN age_days <= 7 THEN '2-7'
+            WHEN age_days <= 30 THEN '8-30' ELSE '31+' END AS bucket,
+       count(*) AS jobs, avg(relevance_score) AS avg_score
+FROM a GROUP BY bucket
+"""
+
 REFERENCE_SQL = {
     "status_totals": STATUS_TOTALS_SQL,
     "source_counts": SOURCE_COUNTS_SQL,
@@ -155,4 +170,5 @@ REFERENCE_SQL = {
     "portal_funnel": PORTAL_FUNNEL_SQL,
     "time_to_apply": TIME_TO_APPLY_SQL,
     "period_counts": PERIOD_COUNTS_SQL,
+    "backlog_age": BACKLOG_AGE_SQL,
 }
