@@ -9,8 +9,6 @@ on the driver behind an explicit size check.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +29,8 @@ MAX_VOCABULARY_ROWS = 5000
 
 
 def table_path(folder: str, name: str) -> str:
-    """Path of a table inside a folder: `name.parquet` if present, else `name`."""
-    p = os.path.join(folder, f"{name}.parquet")
-    if os.path.exists(p) or "://" in folder:
-        return p
-    return os.path.join(folder, name)
+    """Path of a table inside a folder, on whatever store the folder names."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
