@@ -20,6 +20,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.llm.columns import hashed_sample
+
 WORD_TERMS = 1024
 STYLE_TERMS = 1024
 TERMS = WORD_TERMS + STYLE_TERMS
@@ -116,12 +118,10 @@ def learn_neighbours(
 
     Rows without a label or text are left out. Labels are 0 or 1.
     """
-    picked = (
-        labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).alias("label"))
-        .where(F.col("label").isNotNull() & F.col("doc_id").isNotNull())
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
-        .limit(sample_rows)
+    known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).alias("label")).where(
+        F.col("label").isNotNull() & F.col("doc_id").isNotNull()
     )
+    picked = hashed_sample(known, "doc_id", sample_rows)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
     rows = (
         texts.join(F.broadcast(picked), "doc_id")

@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.llm.columns import hashed_sample
+
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -299,11 +301,15 @@ def train(texts: list[str], rounds: int = 40, rate: float = 0.3, decay: float =
     return SpanModel(weights)
 
 
-def learn_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_passages: int = 200) -> SpanModel:
-    """Train on sample_passages numeric passages at most, chosen by a hash of their text."""
+def learn_spans(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_rows: int = 20_000, sample_passages: int = 200
+) -> SpanModel:
+    """Train on sample_passages numeric passages at most, from sample_rows documents chosen by a hash of their id."""
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    ids = hashed_sample(texts.select("doc_id"), "doc_id", sample_rows)
     rows = (
-        texts.where(F.col("text").rlike("[0-9@]"))
+        texts.join(F.broadcast(ids.distinct()), "doc_id", "left_semi")
+        .where(F.col("text").rlike("[0-9@]"))
         .mapInPandas(_examples, f"doc_id {docs.schema[id_col].dataType.simpleString()}, passage string")
         .select("passage")
         .distinct()

@@ -19,6 +19,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.llm.columns import hashed_sample
+
 KINDS = ("assign", "access", "hex", "novel")
 ASSIGN = re.compile(
     r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
@@ -98,12 +100,8 @@ def learn_identifiers(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_rows: int = 500, words: int = 4000
 ) -> NoveltyScanner:
     """Prime a scanner with the commonest words of a sample of sample_rows documents, chosen by a hash of their id."""
-    sample = (
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        .where(F.col("text").isNotNull())
-        .orderBy(F.xxhash64("id"), "id")
-        .limit(sample_rows)
-    )
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    sample = hashed_sample(texts, "id", sample_rows)
     common = (
         sample.select(F.explode(F.split("text", r"[^A-Za-z_]+")).alias("word"))
         .where(F.length("word").between(2, 40))
