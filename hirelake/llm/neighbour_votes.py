@@ -101,7 +101,8 @@ def _term_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for at in range(0, len(pdf), BLOCK):
             part = pdf.iloc[at : at + BLOCK]
-            yield pd.DataFrame({"doc_id": part["doc_id"], "label": part["label"], "terms": [term_vector(t) for t in part["text"]]})
+            terms = [term_vector(t).astype(np.float16).tobytes() for t in part["text"]]
+            yield pd.DataFrame({"doc_id": part["doc_id"], "label": part["label"], "terms": terms})
 
 
 def learn_neighbours(
@@ -125,7 +126,7 @@ def learn_neighbours(
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
     rows = (
         texts.join(F.broadcast(picked), "doc_id")
-        .mapInPandas(_term_rows, f"doc_id {docs.schema[id_col].dataType.simpleString()}, label double, terms array<float>")
+        .mapInPandas(_term_rows, f"doc_id {docs.schema[id_col].dataType.simpleString()}, label double, terms binary")
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(sample_rows)
         .toPandas()
@@ -133,7 +134,7 @@ def learn_neighbours(
     if rows.empty:
         empty = np.zeros((0, 1), np.float32)
         return NeighbourModel(np.zeros((TERMS, 1), np.float32), empty, np.zeros(0), neighbours)
-    matrix = np.stack(rows["terms"].to_numpy()).astype(np.float32)
+    matrix = np.stack([np.frombuffer(t, np.float16) for t in rows["terms"]]).astype(np.float32)
     terms = latent_space(matrix, dimensions)
     return NeighbourModel(terms, _unit(matrix @ terms).astype(np.float32), rows["label"].to_numpy(float), neighbours)
 
