@@ -20,8 +20,13 @@ def as_instant(value) -> Column:
 
 
 def utc_day(ts: Column) -> Column:
-    """Calendar date of a timestamp in UTC (the session time zone is UTC)."""
-    return F.to_date(F.from_utc_timestamp(ts, "UTC"))
+    """Calendar date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """A timestamp cut to the hour in UTC, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.text import col_or_empty
 from hirelake.operators.salary import extract_expr
-from hirelake.operators.tagging import CityVocabulary
+from hirelake.operators.tagging import CityVocabulary, cities_expr
 
 TOP_RESULTS = 5
 EVIDENCE_SUFFIX = " (web research)"
@@ -35,20 +35,11 @@ def salary_evidence(snippets: DataFrame) -> DataFrame:
 def office_evidence(snippets: DataFrame, vocab: CityVocabulary) -> DataFrame:
     """Per company with office snippets: cities named in its top-five snippets, in vocabulary order.
 
-    Each snippet is tagged on its own and the cities are merged per
-    company by their first vocabulary position.
+    The snippets are joined by a space first, so a name may run over two of them.
     """
     office = snippets.where(F.col("kind") == "office")
-    companies = office.select("company").distinct()
-    top = office.where(F.col("rank").between(1, TOP_RESULTS)).select("company", F.lower(col_or_empty("text")).alias("t"))
-    hits = [F.when(F.col("t").contains(F.lit(term)), F.struct(F.lit(pos).alias("pos"), F.lit(city).alias("city")))
-            for pos, term, city in vocab.terms]
-    tagged = top.select("company", F.explode(F.filter(F.array(*hits), lambda x: x.isNotNull())).alias("h")) if hits else \
-        top.select("company", F.struct(F.lit(0).alias("pos"), F.lit("").alias("city")).alias("h")).limit(0)
-    first = tagged.groupBy("company", F.col("h.city").alias("city")).agg(F.min("h.pos").alias("pos"))
-    per = first.groupBy("company").agg(F.sort_array(F.collect_list(F.struct("pos", "city"))).alias("c"))
-    out = companies.join(per, on="company", how="left")
-    return out.select(
-        "company",
-        F.coalesce(F.transform("c", lambda x: x["city"]), F.array().cast("array<string>")).alias("cities"),
+    ranked = F.when(F.col("rank").between(1, TOP_RESULTS), F.struct("rank", F.lower(col_or_empty("text")).alias("t")))
+    joined = office.groupBy("company").agg(F.sort_array(F.collect_list(ranked)).alias("top")).select(
+        "company", F.array_join(F.transform("top", lambda x: x["t"]), " ").alias("t")
     )
+    return joined.select("company", cities_expr(F.col("t"), vocab).alias("cities"))

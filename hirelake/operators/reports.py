@@ -19,8 +19,9 @@ RUN_PAGE_SIZES = (1, 10, 50)
 
 
 def search_predicate(q: str) -> Column:
-    """lower(title), lower(company) or lower(skills joined by ',') LIKE '%q%'; % and _ in q are wildcards."""
-    pattern = f"%{(q or '').lower()}%"
+    """lower(title), lower(company) or lower(skills joined by ',') LIKE '%q%'; % and _ in q are wildcards, a backslash is itself."""
+    plain = (q or "").lower().replace("\\", "\\\\")
+    pattern = f"%{plain}%"
     skills = F.lower(F.array_join("skills", ","))
     return (
         F.coalesce(F.lower("title").like(pattern), F.lit(False))

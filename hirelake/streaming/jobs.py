@@ -18,6 +18,7 @@ import os
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from hirelake.functions.text import fingerprint
 from hirelake.operators.ledger import DECISIVE_STATUSES
 from hirelake.plans.lineage import checkpoint_dir
 from hirelake.sources import payloads as P
+from hirelake.functions.timefmt import utc_hour
 from hirelake.sources.tables import POSTING_COLUMNS, read_table, table_path
 
 
@@ -136,7 +138,7 @@ def stream_dedup_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_hourly_stream(payloads: DataFrame) -> DataFrame:
     """Payloads and failures per feed and UTC hour; no watermark, so late payloads still count."""
-    return payloads.groupBy("feed", F.date_trunc("hour", "fetched_at").alias("hour")).agg(
+    return payloads.groupBy("feed", utc_hour(F.col("fetched_at")).alias("hour")).agg(
         F.count(F.lit(1)).alias("payloads"), F.count_if(F.col("http_status") != 200).alias("failed")
     )
 
@@ -215,6 +217,8 @@ def stream_ingest_payloads(spark: SparkSession, folder: str) -> DataFrame:
     run_until_caught_up(stream, "append", on_batch, f"{work}/checkpoint")
     try:
         return spark.read.parquet(f"{work}/postings").select(*POSTING_COLUMNS)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # Nothing has landed yet.
+            raise
         return spark.createDataFrame([], ", ".join(f"{c} {'bigint' if c == 'seq' else 'string'}" for c in POSTING_COLUMNS))
 

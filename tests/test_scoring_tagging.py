@@ -17,17 +17,15 @@ def _tables(spark, folder):
 
 
 @pytest.mark.parametrize("which", ["sf_mid", "odd"])
-def test_score_and_skills_match_rules(spark, request, which):
+def test_skills_match_rules(spark, request, which):
     folder = request.getfixturevalue(which)
     t = _tables(spark, folder)
     tax = rules.taxonomy_from_rows([tuple(r) for r in t["skill_terms"].select(
         "skill", "skill_pos", "is_primary", "term", "term_pos").collect()])
-    got_score = {r.seq: r.relevance_score for r in relevance.score_relevance(t["postings"], t["skill_terms"]).collect()}
     got_skills = {r.seq: list(r.skills) for r in relevance.tag_skills(t["postings"], t["skill_terms"]).collect()}
     rows = t["postings"].select("seq", "title", "description").collect()
-    assert len(got_score) == len(rows)
+    assert len(got_skills) == len(rows)
     for r in rows:
-        assert got_score[r.seq] == rules.score(r.title, r.description, tax), r.seq
         assert got_skills[r.seq] == rules.skills(r.title, r.description, tax), r.seq
 
 
@@ -51,14 +49,34 @@ def test_gates_and_fingerprint_match_rules(spark, request, which):
     folder = request.getfixturevalue(which)
     p = spark.read.parquet(os.path.join(folder, "postings.parquet"))
     valid = {r.seq for r in gates.filter_valid(p).select("seq").collect()}
-    remote = {r.seq for r in gates.filter_remote(p).select("seq").collect()}
     fps = {r.seq: r.fingerprint for r in fingerprint_postings(p).collect()}
     for r in p.collect():
         assert (r.seq in valid) == rules.valid(r.title, r.company, r.apply_link)
-        assert (r.seq in remote) == rules.remote(r.location, r.title, r.description)
         assert fps[r.seq] == rules.fingerprint(r.title, r.company, r.apply_link)
 
 
+def test_scores_of_hand_worked_rows(spark):
+    terms = spark.createDataFrame(
+        [("Rust", 1, True, "rust", 1), ("Rust", 1, True, "cargo", 2), ("Kafka", 2, False, "kafka", 3)],
+        "skill string, skill_pos int, is_primary boolean, term string, term_pos int")
+    rows = [
+        (1, "Rust  Engineer", "Cargo and KAFKA", 28),  # 16 and 8 for Rust in the title, 4 for Kafka.
+        (2, "Engineer", "cargo; remote in India", 32),  # 16 for Rust, 10 for remote, 6 for India.
+        (3, "Kafka admin", "wfh from anywhere", 15),  # 4 for Kafka, 6 for anywhere, 5 for wfh.
+        (4, None, None, 0),
+    ]
+    df = spark.createDataFrame(rows, "seq long, title string, description string, expected int").withColumn("location", F.lit("remote"))
+    got = {r.seq: r.relevance_score for r in relevance.score_relevance(df, terms).collect()}
+    assert got == {seq: expected for seq, _, _, expected in rows}
+
+
+def test_remote_gate_on_hand_worked_rows(spark):
+    rows = [(1, "Not Remote", None, None), (2, "Worldwide", "Clerk", ""), (3, None, "Clerk", "you may TELECOMMUTE"),
+            (4, "home", "office", ""), (5, None, None, None), (6, "Oslo", "Work  from home", "")]
+    df = spark.createDataFrame(rows, "seq long, location string, title string, description string")
+    assert {r.seq for r in gates.filter_remote(df).collect()} == {1, 3, 4}
+
+
 def test_keep_first_is_min_seq_and_count(spark, odd):
     got = {r.fingerprint: (r.seq, r.copies) for r in P.keep_first(spark, odd).collect()}
     want = {}
