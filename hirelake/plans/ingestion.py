@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirelake.plans.storing import stored
+from hirelake.sources import feed_health
 from hirelake.sources import payloads as P
 from hirelake.sources.tables import POSTING_COLUMNS, read_table
 
@@ -47,9 +49,23 @@ def ingest_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return P.union_sources(_t(spark, folder, "payloads"), _t(spark, folder, "boards"), exclude_relanded=True)
 
 
-def source_health(spark: SparkSession, folder: str) -> DataFrame:
-    """Per feed: payloads, failures, items and non-object items."""
-    return P.source_health(_t(spark, folder, "payloads"))
+def source_health(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Per feed: payloads, failures, items and non-object items; failed payloads are set aside in folder out."""
+    payloads = _t(spark, folder, "payloads")
+    stored(feed_health.failed_payloads(payloads), out, "quarantine")
+    return feed_health.source_health(feed_health.payload_contents(payloads))
+
+
+def quarantine_payloads(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Failed payloads with the reason and the next good fetch of the same page; their bodies are set aside in folder out."""
+    payloads = _t(spark, folder, "payloads")
+    stored(feed_health.failed_payloads(payloads), out, "quarantine")
+    return feed_health.quarantine_payloads(payloads)
+
+
+def feed_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans in which a feed delivered nothing usable, with their length and end."""
+    return feed_health.feed_outages(feed_health.payload_contents(_t(spark, folder, "payloads")))
 
 
 def relanded_payloads(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import fingerprint, keep_flagged
-from hirelake.operators import analytics, enrich, ledger, relevance, reports, similarity_join, tagging
+from hirelake.operators import analytics, enrich, ledger, relevance, repeats, reports, similarity_join, tagging
+from hirelake.plans.storing import new_folder, stored
 from hirelake.sources.tables import latest_time, read_table
 
 
@@ -95,42 +96,42 @@ def application_history(spark: SparkSession, folder: str, n: int | None = ledger
     )
 
 
-def apply_status_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Each stored job's current status from its latest applied or failed event."""
-    return ledger.apply_status_events(_t(spark, folder, "jobs"), _t(spark, folder, "applications"))
+def apply_status_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Each stored job's current status from its latest applied or failed event; events of unknown jobs go to folder out."""
+    jobs, events = _t(spark, folder, "jobs"), _t(spark, folder, "applications")
+    stored(ledger.status_decisions(jobs, events)[1], out, "rejected_events")
+    return ledger.apply_status_events(jobs, events)
 
 
-def upsert_job_status(spark: SparkSession, folder: str) -> DataFrame:
-    """The jobs table with status merged from the ledger (key columns shown)."""
-    merged = ledger.merged_job_status(_t(spark, folder, "jobs"), _t(spark, folder, "applications"))
+def upsert_job_status(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The jobs table with status merged from the ledger, stored whole in folder out (key columns shown)."""
+    out = out or new_folder(spark, "results")
+    jobs, events = _t(spark, folder, "jobs"), _t(spark, folder, "applications")
+    stored(ledger.status_decisions(jobs, events)[1], out, "rejected_events")
+    merged = stored(ledger.merged_job_status(jobs, events), out, "jobs")
     return merged.select("id", "fingerprint", "status", "created_at", "run_id")
 
 
 def record_delivery(spark: SparkSession, folder: str, delivered: bool = True, run_id: int | None = None,
-                    as_of: Column | None = None) -> DataFrame:
-    """Emailed events for the current digest after a confirmed delivery."""
-    runs = _t(spark, folder, "run_log")
-    rid = runs.select(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar() if run_id is None else F.lit(run_id)
-    digest = build_digest(spark, folder)
-    events = digest.select(
-        F.col("job_id").cast("bigint").alias("job_id"),
-        F.lit(ledger.EMAIL_PORTAL).alias("portal"),
-        F.lit("emailed").alias("status"),
-        F.lit("").alias("details"),
-        _as_of(spark, folder, as_of).cast("timestamp").alias("attempted_at"),
-        rid.cast("bigint").alias("run_id"),
-    )
-    return events if delivered else events.limit(0)
+                    as_of: Column | None = None, out: str | None = None) -> DataFrame:
+    """Emailed events for the current digest after a confirmed delivery, stored with new ids in folder out."""
+    events = _t(spark, folder, "applications")
+    if run_id is None:
+        run_id = int(_t(spark, folder, "run_log").agg(F.max("id")).first()[0] or 0) + 1
+    new = ledger.delivery_events(build_digest(spark, folder), _as_of(spark, folder, as_of), run_id, delivered)
+    if delivered:
+        new = stored(ledger.number_events(new, events), out, "applications")
+    return new.select("job_id", "portal", "status", "details", "attempted_at", "run_id")
 
 
-def ledger_integrity(spark: SparkSession, folder: str) -> DataFrame:
-    """Ledger events breaking a rule, with the first rule broken."""
-    return ledger.ledger_integrity(_t(spark, folder, "applications"), _t(spark, folder, "jobs"))
+def ledger_integrity(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Ledger events breaking a rule, with the first rule broken; set aside in folder out."""
+    return stored(ledger.ledger_integrity(_t(spark, folder, "applications"), _t(spark, folder, "jobs")), out, "quarantine")
 
 
-def dedupe_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger without repeated events."""
-    return ledger.dedupe_ledger(_t(spark, folder, "applications"))
+def dedupe_ledger(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The ledger without repeated events, stored in folder out."""
+    return stored(ledger.dedupe_ledger(_t(spark, folder, "applications")), out, "applications")
 
 
 def digest_per_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,13 +226,44 @@ def reenriched_jobs(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.add_enrichment(base, vocab)
 
 
-def reenrich_jobs(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored jobs whose fresh enrichment differs, with the six new values."""
+def with_changes(jobs: DataFrame, changes: DataFrame) -> DataFrame:
+    """jobs with the columns of changes replaced where changes has a row for the job's id."""
+    names = [c for c in changes.columns if c != "id"]
+    new = changes.select("id", F.struct(*names).alias("__new"))
+    return jobs.join(new, on="id", how="left").select(
+        *[F.when(F.col("__new").isNotNull(), F.col(f"__new.{c}")).otherwise(F.col(c)).alias(c) if c in names else F.col(c)
+          for c in jobs.columns]
+    )
+
+
+def reenrich_jobs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stored jobs whose fresh enrichment differs, with the six new values; the updated jobs table goes to folder out."""
+    out = out or new_folder(spark, "results")
     fresh = reenriched_jobs(spark, folder)
     differs = F.lit(False)
     for c in REENRICHED:
         differs = differs | ~F.coalesce(F.col(c) == F.col(f"old_{c}"), F.lit(False))
-    return keep_flagged(fresh, differs, ["id", *REENRICHED])
+    changes = stored(keep_flagged(fresh, differs, ["id", *REENRICHED]), out, "changes")
+    stored(with_changes(_t(spark, folder, "jobs"), changes), out, "jobs")
+    return changes
+
+
+def merge_duplicate_jobs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stored jobs that repeat an earlier job: id, the job kept instead, and how many ledger events move to it.
+
+    Folder out gets the jobs without the copies, their status set anew, and the
+    ledger with the copies' events pointed to the kept jobs.
+    """
+    out = out or new_folder(spark, "results")
+    jobs, events = _t(spark, folder, "jobs"), _t(spark, folder, "applications")
+    copies = stored(repeats.merge_duplicate_jobs(jobs), out, "copies")
+    moved = events.join(copies.withColumnRenamed("id", "job_id"), on="job_id", how="left").withColumn(
+        "job_id", F.coalesce("kept_id", "job_id")
+    )
+    moved = stored(moved.select(*events.columns), out, "applications")
+    stored(ledger.merged_job_status(jobs.join(copies, on="id", how="left_anti"), moved), out, "jobs")
+    counts = events.groupBy(F.col("job_id").alias("id")).agg(F.count(F.lit(1)).alias("events"))
+    return copies.join(counts, on="id", how="left").select("id", "kept_id", F.coalesce("events", F.lit(0)).alias("events"))
 
 
 def drop_reposts(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,10 +343,9 @@ def approx_top_skills(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_records(jobs: DataFrame) -> DataFrame:
     """Stored jobs as flat records: comma-joined lists, 0/1 flags, ISO-8601 UTC times."""
-    micros = F.unix_micros("created_at") % 1000000
-    iso = F.when(micros == 0, F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ssxxx")).otherwise(
-        F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx")
-    )
+    utc = F.to_utc_timestamp("created_at", F.current_timezone())
+    fraction = F.when(F.unix_micros("created_at") % 1000000 == 0, "").otherwise(F.date_format(utc, ".SSSSSS"))
+    iso = F.concat(F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss"), fraction, F.lit("+00:00"))
     return jobs.select(
         "id", "source", "external_id", "title", "company", "location", "description", "apply_link",
         F.array_join("skills", ",").alias("skills"),
@@ -325,14 +356,11 @@ def export_records(jobs: DataFrame) -> DataFrame:
     )
 
 
-def write_json_records(records: DataFrame, path: str) -> None:
-    """Write records as JSON lines files into a folder (non-ASCII kept as is)."""
-    records.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
-
-
-def export_jobs(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored jobs as flat export records."""
-    return export_records(_t(spark, folder, "jobs"))
+def export_jobs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Stored jobs as flat records, also written as JSON lines files to the new folder out."""
+    records = export_records(_t(spark, folder, "jobs"))
+    records.write.option("ignoreNullFields", "false").json(out or new_folder(spark, "export"))
+    return records
 
 
 JOB_TYPES = {

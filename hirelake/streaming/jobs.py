@@ -1,77 +1,35 @@
 """Incremental jobs on Structured Streaming.
 
 Each job reads a table as a stream of landed files, keeps its state in
-Spark's state store (checkpointed with the query), and merges every
-micro-batch into a versioned Parquet sink with `foreachBatch`: epoch e
-writes version e from version e-1, so a replayed epoch rewrites the same
-version and nothing is counted twice. A restart resumes from the
-checkpoint after the last committed epoch.
-
-The `(spark, folder)` functions run a job over everything landed so far
-(trigger availableNow) in a fresh working folder under the session's
-checkpoint folder and return the sink's final contents.
+Spark's state store (checkpointed with the query), and adds what a micro-batch
+changed as one part of a Parquet table. A part is written once, so a replayed
+micro-batch counts nothing twice.
+
+The `(spark, folder)` functions run a job over everything landed so far and
+return the current result. Given the same working folder again, they go on
+where they stopped; by default each call starts in a fresh one under the
+session's checkpoint folder.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import fingerprint
+from hirelake.functions.timefmt import utc_hour
 from hirelake.operators.ledger import DECISIVE_STATUSES
-from hirelake.plans.lineage import checkpoint_dir
+from hirelake.plans.collection import payload_number, payload_runs, posting_outcomes
+from hirelake.plans.lineage import cut_lineage
+from hirelake.plans.storing import CollectionStore, job_rows, load_vocabularies, new_folder
 from hirelake.sources import payloads as P
-from hirelake.functions.timefmt import utc_hour
-from hirelake.sources.tables import POSTING_COLUMNS, read_table, table_path
-
-
-class VersionedSink:
-    """A Parquet table kept as numbered versions; the highest complete version is current."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _fs(self):
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), p
-
-    def versions(self) -> list[int]:
-        fs, p = self._fs()
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
+from hirelake.sources.feed_health import failed_payloads
+from hirelake.sources.numbered import NumberedTable
+from hirelake.sources.tables import POSTING_COLUMNS, latest_time, read_table, table_path
 
-    def version_path(self, v: int) -> str:
-        return f"{self.path}/v={v:012d}"
-
-    def read(self, before: int | None = None, schema: str | None = None) -> DataFrame | None:
-        vs = [v for v in self.versions() if before is None or v < before]
-        if not vs:
-            return None
-        return self.spark.read.parquet(self.version_path(vs[-1]))
-
-    def write(self, df: DataFrame, v: int) -> None:
-        df.write.mode("overwrite").parquet(self.version_path(v))
-
-
-def work_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one job run under the session's checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if base is None:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running streaming jobs")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+EPOCH = "__epoch"
 
 
 def run_until_caught_up(stream: DataFrame, output_mode: str, on_batch: Callable, checkpoint: str) -> None:
@@ -88,30 +46,29 @@ def run_until_caught_up(stream: DataFrame, output_mode: str, on_batch: Callable,
         raise RuntimeError(str(q.exception()))
 
 
-def merge_by_key(sink: VersionedSink, keys: list[str], combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None):
-    """foreachBatch function replacing (or combining) rows by key into the next sink version."""
+def newest_per_key(table: NumberedTable, keys: list[str], empty: str) -> DataFrame:
+    """Current rows of a table to which every micro-batch adds the keys it changed: the newest row of each key."""
+    spark, parts = table.spark, table.parts()
+    if not parts:
+        return spark.createDataFrame([], empty)
+    rows = table.read_all()
+    others = F.struct(*[c for c in rows.columns if c not in keys and c != EPOCH])
+    return rows.groupBy(*keys).agg(F.max_by(others, F.col(EPOCH)).alias("r")).select(*keys, "r.*")
 
-    def on_batch(batch: DataFrame, epoch: int) -> None:
-        prev = sink.read(before=epoch)
-        if prev is None:
-            merged = batch
-        elif combine is not None:
-            merged = combine(prev, batch)
-        else:
-            merged = prev.join(batch.select(*keys), on=keys, how="left_anti").unionByName(batch)
-        sink.write(merged, epoch)
 
-    return on_batch
+def changed_rows(table: NumberedTable) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function that adds a micro-batch's changed rows, marked with its number."""
+    return lambda batch, epoch: table.write(batch.withColumn(EPOCH, F.lit(epoch)), epoch)
 
 
-def _stream(spark: SparkSession, folder: str, name: str, max_files: int = 1) -> DataFrame:
-    """The table's landed files as a stream: a folder of files, or a single file in folder."""
+def _stream(spark: SparkSession, folder: str, name: str, max_files: int = 1000) -> DataFrame:
+    """The table's landed files as a stream: the files in its folder, or the one file of that name."""
     schema = read_table(spark, folder, name).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    path = table_path(folder, name)
-    if os.path.isdir(path) or "://" in path:
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reader.parquet(path.toString())
+    return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
 
 
 def dedup_postings_stream(postings: DataFrame) -> DataFrame:
@@ -120,20 +77,13 @@ def dedup_postings_stream(postings: DataFrame) -> DataFrame:
     return fp.groupBy("fingerprint").agg(F.min("seq").alias("seq"))
 
 
-def _min_seq(prev: DataFrame, batch: DataFrame) -> DataFrame:
-    return prev.unionByName(batch).groupBy("fingerprint").agg(F.min("seq").alias("seq"))
-
-
-def stream_dedup_postings(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dedup_postings(spark: SparkSession, folder: str, work: str | None = None, max_files: int = 1000) -> DataFrame:
     """First posting per fingerprint, maintained as postings land."""
-    work = work_folder(spark, "dedup")
-    sink = VersionedSink(spark, f"{work}/result")
-    run_until_caught_up(
-        dedup_postings_stream(_stream(spark, folder, "postings")), "update",
-        merge_by_key(sink, ["fingerprint"], _min_seq), f"{work}/checkpoint",
-    )
-    out = sink.read()
-    return out if out is not None else spark.createDataFrame([], "fingerprint string, seq bigint")
+    work = work or new_folder(spark, "dedup")
+    first = NumberedTable(spark, f"{work}/result")
+    stream = dedup_postings_stream(_stream(spark, folder, "postings", max_files))
+    run_until_caught_up(stream, "update", changed_rows(first), f"{work}/checkpoint")
+    return newest_per_key(first, ["fingerprint"], "fingerprint string, seq bigint")
 
 
 def feed_hourly_stream(payloads: DataFrame) -> DataFrame:
@@ -143,16 +93,13 @@ def feed_hourly_stream(payloads: DataFrame) -> DataFrame:
     )
 
 
-def stream_feed_hourly(spark: SparkSession, folder: str) -> DataFrame:
+def stream_feed_hourly(spark: SparkSession, folder: str, work: str | None = None, max_files: int = 1000) -> DataFrame:
     """Hourly payload and failure counts per feed, updated as payloads land."""
-    work = work_folder(spark, "feed-hourly")
-    sink = VersionedSink(spark, f"{work}/result")
-    run_until_caught_up(
-        feed_hourly_stream(_stream(spark, folder, "payloads")), "update",
-        merge_by_key(sink, ["feed", "hour"]), f"{work}/checkpoint",
-    )
-    out = sink.read()
-    return out if out is not None else spark.createDataFrame([], "feed string, hour timestamp, payloads bigint, failed bigint")
+    work = work or new_folder(spark, "feed-hourly")
+    hours = NumberedTable(spark, f"{work}/result")
+    stream = feed_hourly_stream(_stream(spark, folder, "payloads", max_files))
+    run_until_caught_up(stream, "update", changed_rows(hours), f"{work}/checkpoint")
+    return newest_per_key(hours, ["feed", "hour"], "feed string, hour timestamp, payloads bigint, failed bigint")
 
 
 def job_status_stream(applications: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -165,60 +112,63 @@ def job_status_stream(applications: DataFrame, jobs: DataFrame) -> DataFrame:
              F.col("d.id").alias("event_id"))
 
 
-def _latest_event(prev: DataFrame, batch: DataFrame) -> DataFrame:
-    both = prev.unionByName(batch)
-    return both.groupBy("job_id").agg(
-        F.max_by(F.struct("status", "last_event_at", "event_id"), F.struct("last_event_at", "event_id")).alias("d")
-    ).select("job_id", F.col("d.status").alias("status"), F.col("d.last_event_at").alias("last_event_at"),
-             F.col("d.event_id").alias("event_id"))
-
-
-def stream_job_status(spark: SparkSession, folder: str) -> DataFrame:
+def stream_job_status(spark: SparkSession, folder: str, work: str | None = None, max_files: int = 1000) -> DataFrame:
     """Each job's current status, maintained from ledger events as they arrive."""
-    work = work_folder(spark, "job-status")
-    sink = VersionedSink(spark, f"{work}/status")
+    work = work or new_folder(spark, "job-status")
+    decided = NumberedTable(spark, f"{work}/status")
     jobs = read_table(spark, folder, "jobs")
-    run_until_caught_up(
-        job_status_stream(_stream(spark, folder, "applications"), jobs), "update",
-        merge_by_key(sink, ["job_id"], _latest_event), f"{work}/checkpoint",
-    )
-    status = sink.read()
-    base = jobs.select("id", "status")
-    if status is None:
-        return base.select("id", "status", F.lit(None).cast("timestamp").alias("last_event_at"))
+    stream = job_status_stream(_stream(spark, folder, "applications", max_files), jobs)
+    run_until_caught_up(stream, "update", changed_rows(decided), f"{work}/checkpoint")
+    status = newest_per_key(decided, ["job_id"], "job_id bigint, status string, last_event_at timestamp, event_id bigint")
     s = status.select(F.col("job_id").alias("id"), F.col("status").alias("new_status"), "last_event_at")
-    return base.join(s, on="id", how="left").select(
+    return jobs.select("id", "status").join(s, on="id", how="left").select(
         "id", F.coalesce("new_status", "status").alias("status"), "last_event_at"
     )
 
 
-def stream_ingest_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Postings parsed from payloads as they land; bad bodies go to a quarantine table.
+def stream_ingest_payloads(spark: SparkSession, folder: str, work: str | None = None, max_files: int = 1000) -> DataFrame:
+    """Postings parsed from payloads as they land; failed payloads go to a quarantine table with their reason.
 
-    Re-landed copies of an earlier body are dropped by streaming
-    deduplication on (feed, context, body digest), whose state never forgets.
+    Micro-batches only add rows. What spans batches (re-landed bodies, and items
+    listed again under the same link) is settled when the result is read, so the
+    order in which files land doesn't matter.
     """
-    work = work_folder(spark, "ingest")
+    work = work or new_folder(spark, "ingest")
     boards = read_table(spark, folder, "boards")
-    stream = _stream(spark, folder, "payloads").withColumn("__h", F.sha2("body", 256))
-    stream = stream.dropDuplicates(["feed", "context", "__h"]).drop("__h")
+    postings, bodies, quarantine = (NumberedTable(spark, f"{work}/{t}") for t in ("postings", "bodies", "quarantine"))
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        P.union_sources(batch, boards, exclude_relanded=False).write.mode("overwrite").parquet(
-            f"{work}/postings/epoch={epoch:012d}"
-        )
-        failed = batch.where(F.col("http_status") != 200).select(
-            "payload_id", "feed", F.lit("http_status").alias("reason")
-        )
-        failed.write.mode("overwrite").parquet(f"{work}/quarantine/epoch={epoch:012d}")
-        batch.unpersist()
-
-    run_until_caught_up(stream, "append", on_batch, f"{work}/checkpoint")
-    try:
-        return spark.read.parquet(f"{work}/postings").select(*POSTING_COLUMNS)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":  # Nothing has landed yet.
-            raise
+        bodies.write(P.body_keys(batch), epoch)
+        quarantine.write(failed_payloads(batch), epoch)
+        postings.write(P.union_sources(batch, boards), epoch)
+
+    run_until_caught_up(_stream(spark, folder, "payloads", max_files), "append", on_batch, f"{work}/checkpoint")
+    if not postings.parts():
         return spark.createDataFrame([], ", ".join(f"{c} {'bigint' if c == 'seq' else 'string'}" for c in POSTING_COLUMNS))
+    copies = P.later_copies(bodies.read_all()).select(F.col("payload_id").alias("__payload"))
+    landed = postings.read_all().withColumn("__payload", payload_number("seq"))
+    return P.first_per_link(landed.join(copies, on="__payload", how="left_anti").select(*POSTING_COLUMNS))
+
+
+def run_stream(spark: SparkSession, folder: str, work: str | None = None, max_files: int = 1000) -> DataFrame:
+    """Collection run continuously over postings as they land: id, fingerprint, relevance_score and payload of each stored job.
 
+    Payloads are judged in their order, each against the jobs stored before it.
+    A micro-batch may bring many payloads; it stores its jobs and one run row
+    per payload. Late postings are judged with the micro-batch they come in.
+    """
+    store = CollectionStore(spark, folder, work or new_folder(spark, "collection"))
+    vocab = load_vocabularies(spark, folder)
+    as_of = latest_time(spark, folder)
+
+    def on_batch(batch: DataFrame, epoch: int) -> None:
+        judged = cut_lineage(posting_outcomes(batch, store.jobs(before=epoch), vocab.taxonomy, by_payload=True))
+        judged = judged.withColumn("run_id", payload_number("seq"))
+        store.new_jobs.write(job_rows(batch, judged.where(F.col("outcome") == "saved"), vocab, as_of), epoch)
+        store.closed.write(payload_runs(judged, as_of), epoch)
+
+    run_until_caught_up(_stream(spark, folder, "postings", max_files), "append", on_batch, f"{store.path}/checkpoint")
+    jobs = store.new_jobs.read_all()
+    if jobs is None:
+        return spark.createDataFrame([], "id bigint, fingerprint string, relevance_score double, batch bigint")
+    return jobs.select("id", "fingerprint", "relevance_score", F.col("run_id").alias("batch"))
