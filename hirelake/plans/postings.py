@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import company_key
-from hirelake.operators import dedup, enrich, evidence, gates, relevance, salary, tagging
+from hirelake.operators import dedup, enrich, evidence, gates, market, relevance, salary, tagging
 from hirelake.sources.tables import latest_time, read_table
 
 
@@ -93,9 +93,12 @@ def estimate_salaries(spark: SparkSession, folder: str) -> DataFrame:
     return salary.estimate_salaries(_t(spark, folder, "postings"), _t(spark, folder, "company_kinds"))
 
 
-def resolve_salaries(spark: SparkSession, folder: str) -> DataFrame:
-    """Chosen salary and winning tier of every posting (no search evidence)."""
-    return salary.resolve_salaries(_t(spark, folder, "postings"), _t(spark, folder, "company_kinds"))
+def resolve_salaries(spark: SparkSession, folder: str, web_research: bool = False) -> DataFrame:
+    """Chosen salary and winning tier of every posting; with web_research, search results come before the estimate."""
+    found = None
+    if web_research:
+        found = evidence.salary_evidence(_t(spark, folder, "snippets"))
+    return salary.resolve_salaries(_t(spark, folder, "postings"), _t(spark, folder, "company_kinds"), found)
 
 
 def enrich_postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,3 +152,13 @@ def office_evidence(spark: SparkSession, folder: str) -> DataFrame:
     """Per company: cities named in its top-five office search snippets."""
     vocab = tagging.load_cities(_t(spark, folder, "city_terms"))
     return evidence.office_evidence(_t(spark, folder, "snippets"), vocab)
+
+
+def feed_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """For each pair of feeds: the roles both carry and which feed had them first."""
+    return market.feed_overlap(_t(spark, folder, "postings"))
+
+
+def calibrate_pay_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Stated against estimated pay per seniority and region."""
+    return market.calibrate_pay_bands(_t(spark, folder, "postings"), tagging.load_company_kinds(_t(spark, folder, "company_kinds")))

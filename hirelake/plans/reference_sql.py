@@ -154,7 +154,57 @@ SELECT CASE WHEN future THEN 'future' WHEN age_days <= 1 THEN '0-1' WHEN age_day
 FROM a GROUP BY bucket
 """
 
+_NORM = r"regexp_replace(regexp_replace(lower(coalesce({0}, '')), '[\s\p{{Z}}\x0b\x1c-\x1f\x{{85}}]+', ' ', 'g'), '^ | $', '', 'g')"
+
+STALLED_RUNS_SQL = """
+WITH r AS (
+  SELECT *, lead(id) OVER w AS next_id, lead(started_at) OVER w AS next_started_at FROM run_log
+  WINDOW w AS (ORDER BY started_at, id))
+SELECT id, CAST(started_at AS TIMESTAMP) AS started_at, next_id, CAST(next_started_at AS TIMESTAMP) AS next_started_at,
+       (epoch_us(next_started_at) - epoch_us(started_at)) / 3.6e9 AS hours
+FROM r WHERE finished_at IS NULL
+"""
+
+FEED_OVERLAP_SQL = f"""
+WITH p AS (SELECT source, seq, {_NORM.format("title")} AS t, {_NORM.format("company")} AS c FROM postings),
+r AS (SELECT source, t, c, min(seq) AS seq FROM p WHERE t <> '' AND c <> '' GROUP BY ALL)
+SELECT a.source, b.source AS other, any_value(n.roles) AS roles, count(*) AS shared,
+       count(*) / any_value(n.roles) AS share, count(*) FILTER (a.seq < b.seq) AS earlier
+FROM r a JOIN r b ON a.t = b.t AND a.c = b.c AND a.source <> b.source
+JOIN (SELECT source, count(*) AS roles FROM r GROUP BY source) n ON n.source = a.source
+GROUP BY a.source, b.source
+"""
+
+SALARY_BAND_BY_CITY_SQL = """
+WITH j AS (
+  SELECT DISTINCT id, unnest(indian_cities) AS city, salary LIKE '~%' AS guessed,
+    CASE WHEN regexp_matches(lower(title), 'senior|sr\\.|lead|principal|staff|architect|manager') THEN 'senior'
+         WHEN regexp_matches(lower(title), 'junior|jr\\.|associate|entry|trainee|intern') THEN 'junior' ELSE 'mid' END AS level,
+    CAST(regexp_extract(salary, '₹([0-9]+)-([0-9]+)', 1) AS BIGINT) AS lo,
+    CAST(regexp_extract(salary, '₹([0-9]+)-([0-9]+)', 2) AS BIGINT) AS hi
+  FROM jobs WHERE regexp_full_match(salary, '₹[0-9]+-[0-9]+ LPA|~₹[0-9]+-[0-9]+ LPA \\(est\\.\\)'))
+SELECT city, level, count(*) AS jobs, count(*) FILTER (guessed) AS estimated,
+       quantile_disc(lo, 0.25) AS lo_p25, quantile_disc(lo, 0.5) AS lo_p50, quantile_disc(lo, 0.75) AS lo_p75,
+       quantile_disc(hi, 0.25) AS hi_p25, quantile_disc(hi, 0.5) AS hi_p50, quantile_disc(hi, 0.75) AS hi_p75
+FROM j WHERE city IS NOT NULL GROUP BY city, level
+"""
+
+DISCOVER_BOARDS_SQL = f"""
+WITH j AS (
+  SELECT {_NORM.format("company")} AS company_key, relevance_score, created_at,
+         string_split(regexp_extract(lower(apply_link), '^.*?://([^/?#]*)', 1), '.') AS parts FROM jobs)
+SELECT company_key, CASE WHEN list_contains(parts, 'greenhouse') THEN 'greenhouse' ELSE 'lever' END AS format,
+       count(*) AS jobs, avg(relevance_score) AS avg_score, CAST(max(created_at) AS TIMESTAMP) AS newest_at
+FROM j WHERE list_has_any(parts, ['greenhouse', 'lever']) AND company_key NOT IN ('', 'see listing')
+  AND company_key NOT IN (SELECT {_NORM.format("company")} FROM boards)
+GROUP BY ALL
+"""
+
 REFERENCE_SQL = {
+    "stalled_runs": STALLED_RUNS_SQL,
+    "feed_overlap": FEED_OVERLAP_SQL,
+    "salary_band_by_city": SALARY_BAND_BY_CITY_SQL,
+    "discover_boards": DISCOVER_BOARDS_SQL,
     "status_totals": STATUS_TOTALS_SQL,
     "source_counts": SOURCE_COUNTS_SQL,
     "unsent_jobs": UNSENT_JOBS_SQL,

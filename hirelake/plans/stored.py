@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import fingerprint, keep_flagged
-from hirelake.operators import analytics, enrich, ledger, relevance, repeats, reports, similarity_join, tagging
+from hirelake.operators import analytics, enrich, ledger, market, relevance, repeats, reports, similarity_join, tagging
 from hirelake.plans.storing import new_folder, stored
 from hirelake.sources.tables import latest_time, read_table
 
@@ -266,6 +266,35 @@ def merge_duplicate_jobs(spark: SparkSession, folder: str, out: str | None = Non
     return copies.join(counts, on="id", how="left").select("id", "kept_id", F.coalesce("events", F.lit(0)).alias("events"))
 
 
+def research_salaries(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Estimated salaries of stored jobs replaced by ranges that searches found; the updated jobs table goes to folder out."""
+    out = out or new_folder(spark, "results")
+    jobs = _t(spark, folder, "jobs")
+    changes = stored(market.research_salaries(jobs, _t(spark, folder, "snippets")), out, "changes")
+    stored(with_changes(jobs, changes.select("id", F.col("new_salary").alias("salary"))), out, "jobs")
+    return changes
+
+
+def salary_band_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles of stored jobs' pay bounds per named city and seniority."""
+    return market.salary_band_by_city(_t(spark, folder, "jobs"))
+
+
+def discover_boards(spark: SparkSession, folder: str) -> DataFrame:
+    """Employers with a career board that is not collected yet."""
+    return market.discover_boards(_t(spark, folder, "jobs"), _t(spark, folder, "boards"))
+
+
+def stalled_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs that never finished and how long it took until the next one started."""
+    return market.stalled_runs(_t(spark, folder, "run_log"))
+
+
+def repost_rate_by_company(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each employer's postings that repeat a stored job."""
+    return market.repost_rate_by_company(_t(spark, folder, "postings"), _t(spark, folder, "jobs"))
+
+
 def drop_reposts(spark: SparkSession, folder: str) -> DataFrame:
     """Postings repeating no stored job by the repost rule."""
     return similarity_join.drop_reposts(

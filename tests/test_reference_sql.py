@@ -18,6 +18,8 @@ QUERIES = {
     "time_to_apply": stored.time_to_apply,
     "period_counts": stored.period_counts,
     "backlog_age": stored.backlog_age,
+    "stalled_runs": stored.stalled_runs, "salary_band_by_city": stored.salary_band_by_city,
+    "discover_boards": stored.discover_boards, "feed_overlap": postings.feed_overlap,
 }
 
 
@@ -39,7 +41,7 @@ def test_query_matches_reference_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("jobs", "applications", "run_log", "postings", "payloads"):
+    for t in ("jobs", "applications", "run_log", "postings", "payloads", "boards"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
     want = con.execute(reference_sql.REFERENCE_SQL[name]).fetchall()
     df = QUERIES[name](spark, folder)
