@@ -6,10 +6,12 @@ returns a lazy DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.functions.text import company_key
+from hirelake.functions.text import company_key, keep_flagged
 from hirelake.operators import dedup, enrich, evidence, gates, market, relevance, salary, tagging
 from hirelake.sources.tables import latest_time, read_table
 
@@ -38,12 +40,14 @@ def tag_skills(spark: SparkSession, folder: str) -> DataFrame:
     return relevance.tag_skills(_t(spark, folder, "postings"), _t(spark, folder, "skill_terms"))
 
 
-def filter_relevant(spark: SparkSession, folder: str) -> DataFrame:
-    """Postings passing the relevance gate with default settings."""
+def filter_relevant(spark: SparkSession, folder: str, title_blacklist: Sequence[str] = (),
+                    excluded_companies: Sequence[str] = (), min_score: float = gates.DEFAULT_MIN_SCORE) -> DataFrame:
+    """Postings with no blacklisted title word, no excluded company and a high enough relevance score."""
     tax = relevance.load_taxonomy(_t(spark, folder, "skill_terms"))
     p = _t(spark, folder, "postings").select("seq", "title", "company", "description")
     scored = relevance.add_relevance(p, tax, skills_col=None)
-    return gates.filter_relevant(scored).select("seq", "relevance_score")
+    relevant = gates.relevant_predicate(F.col("relevance_score"), title_blacklist, excluded_companies, min_score)
+    return keep_flagged(scored, relevant, ["seq", "relevance_score"])
 
 
 def filter_lookback(spark: SparkSession, folder: str) -> DataFrame:
