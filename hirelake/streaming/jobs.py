@@ -138,16 +138,14 @@ def stream_ingest_payloads(spark: SparkSession, folder: str, work: str | None =
     postings, bodies, quarantine = (NumberedTable(spark, f"{work}/{t}") for t in ("postings", "bodies", "quarantine"))
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        bodies.write(P.body_keys(batch), epoch)
+        bodies.write(P.body_keys(P.successful(batch)), epoch)
         quarantine.write(failed_payloads(batch), epoch)
         postings.write(P.union_sources(batch, boards), epoch)
 
     run_until_caught_up(_stream(spark, folder, "payloads", max_files), "append", on_batch, f"{work}/checkpoint")
     if not postings.parts():
         return spark.createDataFrame([], ", ".join(f"{c} {'bigint' if c == 'seq' else 'string'}" for c in POSTING_COLUMNS))
-    copies = P.later_copies(bodies.read_all()).select(F.col("payload_id").alias("__payload"))
-    landed = postings.read_all().withColumn("__payload", payload_number("seq"))
-    return P.first_per_link(landed.join(copies, on="__payload", how="left_anti").select(*POSTING_COLUMNS))
+    return P.first_per_link(P.without_copies(postings.read_all(), bodies.read_all()))
 
 
 def run_stream(spark: SparkSession, folder: str, work: str | None = None, max_files: int = 1000) -> DataFrame:
