@@ -127,14 +127,9 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> neighbour_votes.Neighbo
     return neighbour_votes.learn_neighbours(docs, labels.where(id_fold(F.col("doc_id"), 5) != 0))
 
 
-def repeated_line_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with lines that repeat an earlier line: how many, exactly or nearly, and the documents they repeat."""
-    repeats = line_neighbours.repeated_lines(read_table(spark, folder, "documents"))
-    return repeats.groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("n_repeated"),
-        F.count_if(~F.col("exact")).alias("n_near"),
-        F.min("first_doc_id").alias("earliest_doc_id"),
-    )
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line that repeats an earlier line, exactly or nearly, and the document and line where that first stood."""
+    return line_neighbours.repeated_lines(read_table(spark, folder, "documents"))
 
 
 def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
