@@ -37,7 +37,9 @@ NUMERIC = re.compile(r"[0-9@]")
 WORD = re.compile(r"\S+")
 ATOM = re.compile(r"[0-9]+|[A-Za-z]+|.", re.DOTALL)
 MAX_ATOMS = 16
+# Longer passages aren't learnt from.
 MAX_PASSAGE = 200
+ATOMS_AT_ONCE = 500
 # Log-odds that a span found by the model must have over being plain text.
 MIN_SCORE = 2.0
 
@@ -127,6 +129,53 @@ def span_features(text: str, start: int, end: int) -> np.ndarray:
 FEATURES = len(span_features("0", 0, 1))
 
 
+def atom_edges(text: str) -> list[int]:
+    """Where the smallest pieces of a text start, and its end."""
+    return [m.start() for m in ATOM.finditer(text)] + [len(text)]
+
+
+def candidates(text: str, edges: list[int], ends: range) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Spans (from, to), counted in atoms, that end at one of ends, and their features."""
+    spans = [
+        (i, j)
+        for j in ends
+        for i in range(max(0, j - MAX_ATOMS), j)
+        if not text[edges[i]].isspace() and not text[edges[j] - 1].isspace()
+    ]
+    rows = [span_features(text, edges[i], edges[j]) for i, j in spans]
+    return spans, np.stack(rows) if rows else np.zeros((0, FEATURES))
+
+
+def best_spans(text: str, weights: np.ndarray) -> list[tuple[float, Span]]:
+    """Score and span of the best segmentation of a text of any length.
+
+    Only the best way to each atom is kept, and features are computed for a
+    few hundred atoms at once, so time and memory grow with the text's length.
+    """
+    edges = atom_edges(text)
+    n = len(edges) - 1
+    value, back = [0.0] * (n + 1), [None] * (n + 1)
+    reached = 0
+    for first in range(1, n + 1, ATOMS_AT_ONCE):
+        spans, features = candidates(text, edges, range(first, min(first + ATOMS_AT_ONCE, n + 1)))
+        scores = features @ weights
+        for (i, j), kind, score in zip(spans, scores.argmax(axis=1).tolist(), scores.max(axis=1).tolist()):
+            while reached < j:
+                reached += 1
+                value[reached] = value[reached - 1]
+            if value[i] + score > value[j]:
+                value[j], back[j] = value[i] + score, (i, kind, score)
+    found, j = [], reached
+    while j:
+        if back[j] is None:
+            j -= 1
+        else:
+            i, kind, score = back[j]
+            found.append((score, (KINDS[kind], edges[i], edges[j])))
+            j = i
+    return found[::-1]
+
+
 @dataclass
 class Passage:
     """Candidate spans of a short text: atoms lists its smallest pieces, from and to count them."""
@@ -134,16 +183,9 @@ class Passage:
     text: str
 
     def __post_init__(self):
-        self.edges = [m.start() for m in ATOM.finditer(self.text)] + [len(self.text)]
+        self.edges = atom_edges(self.text)
         self.n = len(self.edges) - 1
-        self.spans = [
-            (i, j)
-            for j in range(1, self.n + 1)
-            for i in range(max(0, j - MAX_ATOMS), j)
-            if not self.text[self.edges[i]].isspace() and not self.text[self.edges[j] - 1].isspace()
-        ]
-        rows = [span_features(self.text, self.edges[i], self.edges[j]) for i, j in self.spans]
-        self.features = np.stack(rows) if rows else np.zeros((0, FEATURES))
+        self.spans, self.features = candidates(self.text, self.edges, range(1, self.n + 1))
 
     def gold(self, spans: list[Span]) -> list[tuple[int, int]]:
         """(candidate, kind) of the given spans, as far as they are candidates."""
@@ -166,27 +208,6 @@ class Passage:
         ends = np.array([forward[i] + backward[j] for i, j in self.spans])
         return np.exp(scores + ends[:, None] - forward[-1]) if len(scores) else scores
 
-    def best(self, scores: np.ndarray) -> list[tuple[int, int]]:
-        """(candidate, kind) of the best segmentation."""
-        value, back = np.zeros(self.n + 1), [None] * (self.n + 1)
-        into: list[list[int]] = [[] for _ in range(self.n + 1)]
-        for k, (_, j) in enumerate(self.spans):
-            into[j].append(k)
-        for j in range(1, self.n + 1):
-            value[j] = value[j - 1]
-            for k in into[j]:
-                kind = int(scores[k].argmax())
-                if (v := value[self.spans[k][0]] + scores[k, kind]) > value[j]:
-                    value[j], back[j] = v, (k, kind)
-        found, j = [], self.n
-        while j:
-            if back[j] is None:
-                j -= 1
-            else:
-                found.append(back[j])
-                j = self.spans[back[j][0]][0]
-        return found[::-1]
-
 
 def numeric_passages(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of the runs of words that hold a digit or '@' and are one character apart."""
@@ -224,17 +245,11 @@ class SpanModel:
         return base, added
 
     def _search(self, text: str, start: int, end: int) -> Iterator[Span]:
-        """Long passages are searched piece by piece, cut between words."""
-        while start < end:
-            cut = end if end - start <= MAX_PASSAGE else text.rfind(" ", start + 1, start + MAX_PASSAGE) + 1 or start + MAX_PASSAGE
-            if sum(c.isdigit() for c in text[start:cut]) >= 9 or "@" in text[start:cut]:
-                passage = Passage(text[start:cut])
-                scores = passage.features @ self.weights
-                for k, kind in passage.best(scores):
-                    if scores[k, kind] >= MIN_SCORE:
-                        i, j = passage.spans[k]
-                        yield KINDS[kind], start + passage.edges[i], start + passage.edges[j]
-            start = cut
+        passage = text[start:end]
+        if sum(c.isdigit() for c in passage) >= 9 or "@" in passage:
+            for score, (kind, a, b) in best_spans(passage, self.weights):
+                if score >= MIN_SCORE:
+                    yield kind, start + a, start + b
 
 
 def _between(start: int, end: int, taken: list[Span]) -> Iterator[tuple[int, int]]:

@@ -76,6 +76,8 @@ def test_the_model_adds_other_ways_of_writing_and_no_plain_numbers():
     model = ps.train(train)
     base, added = model.spans("call (415) 555-2671 or +1 (415) 555-2671 now")
     assert base == [("phone", 23, 40)] and added == [("phone", 5, 19)]
+    numbers = [f"({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)}" for _ in range(300)]
+    assert model.spans("\n".join(numbers)) == ([], [("phone", 15 * i, 15 * i + 14) for i in range(300)])
     for clean in ("version 3.0 of 2019", f"number {BAD_CARD.replace(' ', '')} fails its check", "1 2 3 4 5 6 7", "pages 10-12 and 14-19", ""):
         assert model.spans(clean) == ([], []), clean
 
