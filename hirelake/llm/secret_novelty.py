@@ -16,11 +16,9 @@ from dataclasses import dataclass
 
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirelake.llm.columns import hashed_sample
-
 KINDS = ("assign", "access", "hex", "novel")
 ASSIGN = re.compile(
     r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
@@ -34,6 +32,7 @@ SENSITIVE = ("key", "secret", "token", "passw", "credential", "auth", "bearer",
 REACH, AROUND = 40, 200
 # Bytes that each character adds: random letters and digits cost about 0.75, words and identifiers under 0.6.
 MIN_NOVELTY = 0.68
+PARTS = 8
 
 Span = tuple[str, int, int]
 
@@ -97,18 +96,37 @@ class NoveltyScanner:
 
 
 def learn_identifiers(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_rows: int = 500, words: int = 4000
+    docs: DataFrame,
+    text_col: str = "text",
+    source_col: str = "source",
+    words: int = 4000,
+    min_documents: int = 3,
 ) -> NoveltyScanner:
-    """Prime a scanner with the commonest words of a sample of sample_rows documents, chosen by a hash of their id."""
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sample = hashed_sample(texts, "id", sample_rows)
-    common = (
-        sample.select(F.explode(F.split("text", r"[^A-Za-z_]+")).alias("word"))
+    """Prime a scanner with the words that most documents of each source have, counted over all documents.
+
+    The sources take turns, each with its next most common word, so a large one
+    can't fill the dictionary. Words of fewer than min_documents documents may
+    be secrets themselves and are left out. Without a source_col, all documents are one source.
+    """
+    source = F.col(source_col) if source_col in docs.columns else F.lit(None).cast("string")
+    counts = (
+        docs.select(source.alias("source"), F.explode(F.array_distinct(F.split(text_col, r"[^A-Za-z_]+"))).alias("word"))
         .where(F.length("word").between(2, 40))
-        .groupBy("word")
+        .groupBy("source", "word")
         .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .orderBy(F.desc("n"), "word")
+        .withColumn("total", F.sum("n").over(Window.partitionBy("word")))
+        .where(F.col("total") >= min_documents)
+        .withColumn("part", F.pmod(F.xxhash64("word"), F.lit(PARTS)))
+    )
+    # Ranked in parts first, so that no task sorts all words of a large source. By hash, each part
+    # has about an equal share of a source's first words; half as many again and 100 leave ample room.
+    order = [F.desc("n"), F.desc("total"), "word"]
+    for keys, most in ((["source", "part"], words * 3 // (2 * PARTS) + 100), (["source"], words)):
+        counts = counts.withColumn("turn", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("turn") <= most)
+    common = (
+        counts.groupBy("word")
+        .agg(F.min("turn").alias("turn"), F.max("total").alias("total"))
+        .orderBy("turn", F.desc("total"), "word")
         .limit(words)
         .collect()
     )

@@ -97,6 +97,16 @@ def test_spans_of_odd_rows(spark, tmp_path):
     ]
 
 
+def test_identifiers_of_small_sources_are_known(spark):
+    large = [("large", " ".join(f"word{chr(97 + i)}" for i in range(26)))] * 700
+    small = [("small", "call getHttpServletRequestAttribute")] * 3 + [("small", "hapaxlegomenon")]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(large + small)], "doc_id long, source string, text string")
+    scanner = sn.learn_identifiers(docs, words=10)
+    known = scanner.identifiers.decode().split()
+    assert len(known) == 10 and "getHttpServletRequestAttribute" in known and "hapaxlegomenon" not in known
+    assert scanner.spans("the key is getHttpServletRequestAttribute here") == []
+
+
 def test_random_strings_in_sensitive_context_are_novel():
     scanner = sn.NoveltyScanner(b"connection database configuration session signature service credential user name value")
     rng = random.Random(4)
