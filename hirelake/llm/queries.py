@@ -11,6 +11,7 @@ from hirelake.llm import (
     line_frequency,
     line_neighbours,
     neighbour_votes,
+    periodic_runs,
     personal_spans,
     secret_novelty,
     shard_permutation,
@@ -157,3 +158,33 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the run with the most periods, and digests of all runs and of the text without them."""
+    found = docs.select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("f")).select("doc_id", "f.runs", "f.collapsed")
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+
+    def more_periods(best: Column, run: Column) -> Column:
+        a = run["length"].cast("decimal(19,0)") * best["period"]
+        b = best["length"].cast("decimal(19,0)") * run["period"]
+        return F.when(best.isNull() | (a > b), run).otherwise(best)
+
+    # Runs come by start, then period, so the first of equals stays.
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), more_periods)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        best.alias("best"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id",
+        "n_runs",
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        "runs_sha256",
+        "collapsed_sha256",
+    )
