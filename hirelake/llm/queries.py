@@ -13,15 +13,18 @@ from hirelake.llm import (
     neighbour_votes,
     periodic_runs,
     personal_spans,
+    phrase_mining,
     secret_novelty,
     shard_permutation,
     source_mixing,
     string_tiling,
+    vector_neighbours,
 )
 from hirelake.sources.tables import read_table
 
 MIN_SCORE = 0.3
 SHARDS = 40
+QUERY_STEP = 100
 MIN_DOCUMENT_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
@@ -160,6 +163,17 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of two or three words per language that stand together most exclusively."""
+    return phrase_mining.collocations(read_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector, among all others."""
+    vectors = read_table(spark, folder, "embeddings")
+    return vector_neighbours.nearest_vectors(vectors, F.col("vec_id") % QUERY_STEP == 0)
+
+
 def run_report(docs: DataFrame) -> DataFrame:
     """Per document: its number of periodic runs, the run with the most periods, and digests of all runs and of the text without them."""
     found = docs.select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("f")).select("doc_id", "f.runs", "f.collapsed")
