@@ -29,6 +29,7 @@ BREAK = b"."  # Stands between pieces, and so can't be a word.
 PLAIN = bytes(
     ord(BREAK) if c in b".,;:!?\n\x0b\x0c\r" else ord(" ") if c == ord("\t") else ord(bytes([c]).lower()) for c in range(256)
 )
+TEXT_AT_ONCE = 1 << 23  # Bytes of text that a task takes apart together.
 TEXT_PER_PARTITION = 1 << 25  # Bytes of text whose phrases meet in one task.
 CAPACITY_SHARE = 2  # Codes kept, as a multiple of total count / threshold.
 FILTER_BYTES = 1 << 27  # Largest filter sent to every task.
@@ -75,8 +76,11 @@ class Pieces:
 
 def _by_language(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple[str, Pieces]]:
     for batch in batches:
-        for lang in pc.unique(batch["lang"]).to_pylist():
-            yield lang, Pieces(lang, batch["text"].filter(pc.equal(batch["lang"], lang)), longest)
+        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False), dtype=np.int64)
+        edges = [0, *np.flatnonzero(np.diff(ends // TEXT_AT_ONCE)) + 1, len(ends)]
+        for part in (batch.slice(a, b - a) for a, b in zip(edges, edges[1:])):
+            for lang in pc.unique(part["lang"]).to_pylist():
+                yield lang, Pieces(lang, part["text"].filter(pc.equal(part["lang"], lang)), longest)
 
 
 def _split_code(codes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,6 +99,11 @@ def _pack(part: int, items: np.ndarray, counts: np.ndarray) -> dict:
     }
 
 
+def _total(row: dict) -> int:
+    counts = np.frombuffer(row["counts"], np.uint64)
+    return len(row["low"]) // 2 - len(counts) + int(counts.sum())
+
+
 def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray]:
     low, high = (np.frombuffer(row[c], np.uint16).astype(np.uint32) for c in ("low", "high"))
     items = np.cumsum(low | high << np.uint32(16), dtype=np.uint32)
@@ -189,9 +198,9 @@ def frequent_codes(texts: DataFrame, longest: int, min_count: int) -> FrequentCo
     packed = pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in ("low", "high", "repeated", "counts"))])
 
     def survivors(summaries: pa.Table) -> pa.Table:
-        rows = [_unpack(r) for batch in summaries.to_batches() for r in batch.to_pylist()]
-        total = sum(int(counts.sum()) for _, counts in rows)
-        items, counts, error = merged(iter(rows), CAPACITY_SHARE * total // min_count + 1)
+        rows = summaries.to_pylist()
+        total = sum(map(_total, rows))
+        items, counts, error = merged(map(_unpack, rows), CAPACITY_SHARE * total // min_count + 1)
         bits_set = _filter_of(items[counts + error >= min_count])
         return pa.table({"part": pa.array([summaries["part"][0].as_py()], pa.int32()), "bits": pa.array([bits_set], pa.binary())})
 

@@ -51,6 +51,7 @@ def test_equals_counting_all_phrases(spark, monkeypatch, filter_bytes):
     """With and without a filter small enough to send out."""
     monkeypatch.setattr(P, "FILTER_BYTES", filter_bytes)
     monkeypatch.setattr(P, "TEXT_PER_PARTITION", 4000)
+    monkeypatch.setattr(P, "TEXT_AT_ONCE", 3000)
     rows = random_rows(1)
     docs = spark.createDataFrame([(l, t, "x", 1) for l, t in rows], "lang string, text string, phrase string, count int")
     assert sorted(tuple(r) for r in P.collocations(docs, top=40).collect()) == brute_force(rows, 10, 40)
