@@ -29,8 +29,8 @@ BREAK = b"."  # Stands between pieces, and so can't be a word.
 PLAIN = bytes(
     ord(BREAK) if c in b".,;:!?\n\x0b\x0c\r" else ord(" ") if c == ord("\t") else ord(bytes([c]).lower()) for c in range(256)
 )
-TEXT_AT_ONCE = 1 << 23  # Bytes of text that a task takes apart together.
-TEXT_PER_PARTITION = 1 << 25  # Bytes of text whose phrases meet in one task.
+TEXT_AT_ONCE = 1 << 22  # Bytes of text that a task takes apart together.
+TEXT_PER_PARTITION = 1 << 23  # Bytes of text whose phrases meet in one summary; with more memory a larger value gives longer rows.
 CAPACITY_SHARE = 2  # Codes kept, as a multiple of total count / threshold.
 FILTER_BYTES = 1 << 27  # Largest filter sent to every task.
 BITS_PER_CODE = 16
@@ -142,7 +142,7 @@ def merged(summaries: Iterator[tuple[np.ndarray, np.ndarray]], capacity: int) ->
     for summary in summaries:
         waiting.append(summary)
         size += len(summary[0])
-        if size > 4 * capacity:
+        if size > 2 * capacity:
             merge()
     merge()
     return items, counts, error
