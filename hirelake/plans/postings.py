@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import company_key, keep_flagged
@@ -105,12 +105,12 @@ def resolve_salaries(spark: SparkSession, folder: str, web_research: bool = Fals
     return salary.resolve_salaries(_t(spark, folder, "postings"), _t(spark, folder, "company_kinds"), found)
 
 
-def enrich_postings(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored-job rows for every posting, created at the end of the recorded data."""
+def enrich_postings(spark: SparkSession, folder: str, as_of: Column | None = None) -> DataFrame:
+    """Stored-job rows for every posting, created at as_of (default: the end of the recorded data)."""
     vocab = enrich.load_vocabularies(
         _t(spark, folder, "skill_terms"), _t(spark, folder, "city_terms"), _t(spark, folder, "company_kinds")
     )
-    return enrich.enrich_postings(_t(spark, folder, "postings"), vocab, latest_time(spark, folder))
+    return enrich.enrich_postings(_t(spark, folder, "postings"), vocab, latest_time(spark, folder) if as_of is None else as_of)
 
 
 TOP_COMPANIES = 20

@@ -7,6 +7,8 @@ ages) use the end of the recorded data unless given one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -430,11 +432,12 @@ def conform_jobs(jobs: DataFrame) -> DataFrame:
 
 
 def conform_ledger(applications: DataFrame) -> DataFrame:
-    """The ledger in its typed schema; a missing run_id is null."""
+    """The ledger in its typed schema; a missing run_id is null, missing details are ''."""
     cols = set(applications.columns)
+    details = F.col("details").cast("string") if "details" in cols else F.lit("")
     return applications.select(
         F.col("id").cast("bigint"), F.col("job_id").cast("bigint"), F.col("portal").cast("string"),
-        F.col("status").cast("string"), F.coalesce(F.col("details").cast("string"), F.lit("")).alias("details"),
+        F.col("status").cast("string"), F.coalesce(details, F.lit("")).alias("details"),
         F.col("attempted_at").cast("timestamp"),
         (F.col("run_id") if "run_id" in cols else F.lit(None)).cast("bigint").alias("run_id"),
     )
@@ -447,14 +450,18 @@ def conform_runs(run_log: DataFrame) -> DataFrame:
     def num(c):
         return F.coalesce(F.col(c).cast("bigint") if c in cols else F.lit(None).cast("bigint"), F.lit(0)).alias(c)
 
+    finished = F.col("finished_at") if "finished_at" in cols else F.lit(None)
     return run_log.select(
-        F.col("id").cast("bigint"), F.col("started_at").cast("timestamp"), F.col("finished_at").cast("timestamp"),
+        F.col("id").cast("bigint"), F.col("started_at").cast("timestamp"), finished.cast("timestamp").alias("finished_at"),
         num("fetched_count"), num("stored_count"), num("email_count"),
         F.coalesce(F.col("errors").cast("string") if "errors" in cols else F.lit(None).cast("string"), F.lit("")).alias("errors"),
         num("dup"), num("not_remote"), num("filtered"), num("invalid"),
     )
 
 
-def conform_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored jobs table loaded into the typed schema."""
-    return conform_jobs(_t(spark, folder, "jobs"))
+def conform_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Jobs, ledger and run records in their typed schema, each stored in folder out; returns all rows, told apart by `table`."""
+    typed = {"jobs": conform_jobs, "applications": conform_ledger, "run_log": conform_runs}
+    out = out or new_folder(spark, "results")
+    parts = [stored(load(_t(spark, folder, name)), out, name).select(F.lit(name).alias("table"), "*") for name, load in typed.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -13,7 +13,8 @@ session's checkpoint folder.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,15 +33,38 @@ from hirelake.sources.tables import POSTING_COLUMNS, latest_time, read_table, ta
 EPOCH = "__epoch"
 
 
+# State on the executors' disks, of which every micro-batch saves only its changes. Keys are remembered
+# for ever here, so they can't all stay in memory.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """The session with these settings, as they were again afterwards."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def run_until_caught_up(stream: DataFrame, output_mode: str, on_batch: Callable, checkpoint: str) -> None:
     """Process everything available now, then stop."""
-    q = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(on_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with settings(stream.sparkSession, STATE_STORE):
+        # A started query keeps the settings of its start.
+        q = (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(on_batch)
+            .trigger(availableNow=True)
+            .start()
+        )
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
@@ -160,9 +184,11 @@ def run_stream(spark: SparkSession, folder: str, work: str | None = None, max_fi
     as_of = latest_time(spark, folder)
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        judged = cut_lineage(posting_outcomes(batch, store.jobs(before=epoch), vocab.taxonomy, by_payload=True))
+        judged = cut_lineage(
+            posting_outcomes(batch, store.jobs(epoch), vocab.taxonomy, store.segments(epoch), by_payload=True)
+        )
         judged = judged.withColumn("run_id", payload_number("seq"))
-        store.new_jobs.write(job_rows(batch, judged.where(F.col("outcome") == "saved"), vocab, as_of), epoch)
+        store.add_jobs(job_rows(batch, judged.where(F.col("outcome") == "saved"), vocab, as_of), epoch)
         store.closed.write(payload_runs(judged, as_of), epoch)
 
     run_until_caught_up(_stream(spark, folder, "postings", max_files), "append", on_batch, f"{store.path}/checkpoint")
