@@ -115,19 +115,19 @@ def near_duplicate_components(
     """(doc_id, fingerprint, component_id) per row; component_id is the smallest doc_id reachable over close pairs.
 
     Null, empty and blank texts have fingerprint zero and link like any other.
-    Rows that share a doc_id are one document. Rows with a null doc_id get the
-    component of the documents they are close to, or null. Other columns are
-    not used and not returned.
+    Rows that share a doc_id are one document. Rows with a null doc_id link like
+    any other, and get null only if no document they reach has an id. Other
+    columns are not used and not returned.
     """
     marked = cut_lineage(fingerprints(docs, shingle_words, id_col, text_col))
-    nodes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    lowest = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest"))
     repeated = marked.groupBy("doc_id").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"))
-    same_id = (
-        marked.join(repeated.where(F.col("a") != F.col("b")).select("doc_id"), "doc_id")
-        .join(nodes, "fingerprint")
-        .select(F.col("doc_id").alias("src"), F.col("node").alias("dst"))
+    same_id = marked.join(repeated.where(F.col("a") != F.col("b")), "doc_id").select(
+        F.col("fingerprint").alias("src"), F.col("a").alias("dst")
     )
-    links = close_pairs(nodes, max_bits).unionByName(same_id)
-    found = connected_components(links)
-    labels = nodes.join(found, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
+    nodes = lowest.select(F.col("fingerprint").alias("node"), "fingerprint")
+    found = connected_components(close_pairs(nodes, max_bits).unionByName(same_id))
+    grouped = lowest.join(found, F.col("fingerprint") == F.col("node"), "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    ids = grouped.groupBy("root").agg(F.min("lowest").alias("component_id"))
+    labels = grouped.join(ids, "root").select("fingerprint", "component_id")
     return marked.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")

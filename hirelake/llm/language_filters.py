@@ -37,7 +37,7 @@ def trigrams(text: str | None) -> Iterator[np.ndarray]:
     """
     for at in range(0, len(text or ""), PIECE):
         letters = NOT_LETTERS.sub(" ", text[at : at + PIECE].lower()).strip()
-        if letters:
+        if any(map(str.isalpha, letters)):  # Signs such as ½ pass the pattern, but are no letters.
             c = np.frombuffer(f" {letters} ".encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
             yield c[:-2] << np.uint64(42) | c[1:-1] << np.uint64(21) | c[2:]
 

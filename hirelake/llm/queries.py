@@ -157,7 +157,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select(
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
     )
-    placed = shard_permutation.shard_rows(docs, SHARDS, keys=["doc_id"])
+    placed = shard_permutation.shard_rows(docs, SHARDS, keys=["doc_id", "text_crc32", "size"])
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )

@@ -25,3 +25,16 @@ def test_stages_on_odd_rows(spark, odd):
                 assert out.columns == table.columns, name
                 table = out
         out.count()
+
+
+def test_missing_and_repeated_ids_lose_no_document(spark, sf_small):
+    """Rows 1 to 3 are different documents; the fourth repeats the second and the fifth nearly repeats the first."""
+    texts = [" ".join(f"{word}{k}" for k in range(80)) for word in ("oak", "elm", "fir")]
+    rows = [(None, texts[0], "a"), (7, texts[1], "a"), (7, texts[2], "a"), (7, texts[1], "a"), (9, texts[0] + " ", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    one = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, sf_small)
+    assert sorted((r["doc_id"], r["text"]) for r in one.collect()) == sorted([(9, texts[0] + " "), (7, texts[1]), (7, texts[2])])
+    item = spark.read.parquet(f"{sf_small}/benchmark.parquet").where("size(split(text, ' ')) > 9").first()["text"]
+    leaky = docs.unionByName(spark.createDataFrame([(None, item, "a"), (7, item, "a")], docs.schema))
+    assert corpus_pipeline.drop_leaks(spark, leaky, sf_small).exceptAll(docs).count() == 0
+    assert corpus_pipeline.drop_leaks(spark, leaky, sf_small).count() == len(rows)

@@ -72,3 +72,16 @@ def test_null_empty_and_repeated_rows(spark):
     found = fl.near_duplicate_components(docs).collect()
     assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(3, 3), (3, 3), (3, 3), (4, 4), (5, 4), (8, 3)]
     assert fl.near_duplicate_components(docs.limit(0)).count() == 0
+
+
+def test_rows_without_id_link_others(spark):
+    """Fingerprints one bit apart in a row: the middle one has no id and still connects its neighbours."""
+    words = [f"w{k}" for k in range(400)]
+    texts = [" ".join(words[:n]) for n in range(300, 400)]
+    marks = {t: fl.simhash(t, 3) for t in texts}
+    near = next(
+        (a, b, c) for a in texts for b in texts for c in texts
+        if 0 < (marks[a] ^ marks[b]).bit_count() <= 2 and 0 < (marks[b] ^ marks[c]).bit_count() <= 2 < (marks[a] ^ marks[c]).bit_count()
+    )
+    docs = spark.createDataFrame(list(zip((8, None, 5), near)), "doc_id long, text string")
+    assert [r["component_id"] for r in fl.near_duplicate_components(docs).collect()] == [5, 5, 5]

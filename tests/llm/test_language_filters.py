@@ -23,7 +23,7 @@ def test_learnt_filters_tell_languages_apart(spark):
     m = model(spark)
     assert m.languages == ["aa", "bb"]
     assert m.predict(words(ONE, 30))[0] == "aa" and m.predict(words(TWO, 30).upper())[0] == "bb"
-    assert m.predict(None) == m.predict("") == m.predict("12, 34_!") == ("und", 0.0)
+    assert m.predict(None) == m.predict("") == m.predict("12, 34_!") == m.predict("½ ² Ⅷ") == ("und", 0.0)
 
 
 def test_filters_return_every_language_that_has_a_trigram(spark):

@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from hirelake.llm.queries import document_shards
 from hirelake.llm.shard_permutation import permuted, shard_rows
 
 
@@ -37,3 +38,13 @@ def test_repeated_rows_nulls_and_empty_tables(spark):
     rows = shard_rows(docs, 2, ["doc_id"]).collect()
     assert sorted((r["shard"], r["slot"]) for r in rows) == [(0, 0), (0, 1), (1, 0), (1, 1)]
     assert shard_rows(docs.limit(0), 2).count() == 0
+
+
+def test_repeated_ids_keep_their_place_in_any_files(spark, tmp_path):
+    rows = spark.range(400).select(F.expr("id div 2").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    places = []
+    for files in (1, 7):
+        folder = str(tmp_path / str(files))
+        rows.repartition(files).write.parquet(f"{folder}/documents.parquet")
+        places.append(sorted(map(tuple, document_shards(spark, folder).select("text_crc32", "shard", "slot").collect())))
+    assert places[0] == places[1]
