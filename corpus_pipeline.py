@@ -9,13 +9,20 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm import fingerprint_links, neighbour_votes, queries, shard_permutation, source_mixing, string_tiling
 from hirelake.plans.lineage import checkpoint_dir
 from hirelake.sources.tables import read_table
 
+ROW = "__row"
+
+
+def row_key(docs: DataFrame) -> Column:
+    """Tells rows apart where ids are missing or repeated; only equal rows share it."""
+    return F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose nearest labelled neighbours are mostly good ones."""
@@ -24,16 +31,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; of repeated ids, one row."""
-    found = fingerprint_links.near_duplicate_components(docs)
-    kept = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The document with the smallest id of each group of near duplicates; one without id only where none has one.
+
+    Different texts under one id are different documents. Of equal rows one stays.
+    """
+    keyed = docs.withColumn(ROW, F.struct(F.col("doc_id").isNull(), F.col("doc_id"), row_key(docs)))
+    found = fingerprint_links.near_duplicate_components(keyed, id_col=ROW)
+    kept = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(ROW)).distinct()
+    return keyed.join(kept, ROW, "left_semi").dropDuplicates([ROW]).drop(ROW)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that don't contain most of a benchmark item."""
-    leaks = string_tiling.leaked_items(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    keyed = docs.withColumn(ROW, row_key(docs))
+    leaks = string_tiling.leaked_items(keyed, read_table(spark, folder, "benchmark"), id_col=ROW)
+    return keyed.join(leaks.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").drop(ROW)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,7 +56,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The shuffled mixture with the shard and slot of every row."""
-    return shard_permutation.shard_rows(docs, queries.SHARDS, keys=["doc_id"])
+    return shard_permutation.shard_rows(docs, queries.SHARDS, keys=["doc_id", "text"])
 
 
 STAGES = [

@@ -22,10 +22,9 @@ TEXT_POSTING_COLUMNS = [
     "description", "apply_link", "posted_at", "salary_text", "experience",
 ]
 
-# Upper bound on vocabulary rows turned into literal expressions. The
-# vocabularies are hand-kept lists; a table beyond this bound is a data
-# error rather than a vocabulary.
-MAX_VOCABULARY_ROWS = 5000
+# Upper bound on vocabulary rows, so that a vocabulary fits into every task's
+# memory. A table beyond it is a data error rather than a vocabulary.
+MAX_VOCABULARY_ROWS = 1_000_000
 
 
 def table_path(folder: str, name: str) -> str:
@@ -43,7 +42,7 @@ def collect_vocabulary(df: DataFrame, what: str) -> list:
     if len(rows) > MAX_VOCABULARY_ROWS:
         raise ValueError(
             f"{what} has more than {MAX_VOCABULARY_ROWS} rows; "
-            "vocabularies are expanded into expressions and must stay small"
+            "vocabularies are sent to every task and must fit into its memory"
         )
     return rows
 
