@@ -132,8 +132,8 @@ def browse_jobs(
 ) -> DataFrame:
     """Listing page: search and period, newest `limit` by id, then facets and experience.
 
-    Facets apply after the limit, so older matches beyond it stay hidden,
-    as on the page this reproduces. limit=None filters the whole table.
+    Facets apply after the limit, so older matches beyond it stay hidden.
+    limit=None filters the whole table.
     """
     page = jobs.filter(period_predicate(period, as_of))
     if q:

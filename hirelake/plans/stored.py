@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import fingerprint, keep_flagged
-from hirelake.operators import analytics, enrich, ledger, market, relevance, repeats, reports, similarity_join, tagging
+from hirelake.operators import analytics, enrich, ledger, market, relevance, repeats, reports, search_index, similarity_join, tagging
 from hirelake.plans.storing import new_folder, stored
+from hirelake.sources.numbered import NumberedTable
 from hirelake.sources.tables import latest_time, read_table
 
 
@@ -26,9 +27,24 @@ def _as_of(spark: SparkSession, folder: str, as_of: Column | None) -> Column:
     return latest_time(spark, folder) if as_of is None else as_of
 
 
-def search_jobs(spark: SparkSession, folder: str, q: str = "", limit: int | None = 500) -> DataFrame:
-    """Stored jobs whose title, company or skills contain q, newest first."""
-    return reports.search_jobs(_t(spark, folder, "jobs"), q, limit)
+def search_jobs(spark: SparkSession, folder: str, q: str = "", limit: int | None = 500, index: str | None = None) -> DataFrame:
+    """Stored jobs whose title, company or skills contain q, newest first; quicker with an index from index_jobs."""
+    return reports.search_jobs(_searched(spark, folder, q, index), q, limit)
+
+
+def index_jobs(spark: SparkSession, folder: str, out: str | None = None) -> str:
+    """Write the search index of the stored jobs as the newest one in folder out, and return that folder."""
+    out = out or new_folder(spark, "search")
+    stored(search_index.trigram_index(_t(spark, folder, "jobs")), out, "trigrams")
+    return out
+
+
+def _searched(spark: SparkSession, folder: str, q: str, index: str | None) -> DataFrame:
+    """The stored jobs, narrowed by the index if there is one."""
+    jobs = _t(spark, folder, "jobs")
+    if index is None:
+        return jobs
+    return search_index.possible_matches(jobs, NumberedTable(spark, f"{index}/trigrams").read_latest(), q)
 
 
 def filter_period(spark: SparkSession, folder: str, period: str = "today", as_of: Column | None = None) -> DataFrame:
@@ -48,9 +64,9 @@ def filter_experience(spark: SparkSession, folder: str, years: str | None = "5")
 
 def browse_jobs(spark: SparkSession, folder: str, period: str = "older", q: str = "",
                 limit: int | None = 500, as_of: Column | None = None, years: str | None = None,
-                **facets) -> DataFrame:
-    """The job listing page: search and period, newest 500, then facets and experience."""
-    return reports.browse_jobs(_t(spark, folder, "jobs"), _as_of(spark, folder, as_of), period, q, limit, years, **facets)
+                index: str | None = None, **facets) -> DataFrame:
+    """The job listing page: search and period, newest 500, then facets and experience; index as in search_jobs."""
+    return reports.browse_jobs(_searched(spark, folder, q, index), _as_of(spark, folder, as_of), period, q, limit, years, **facets)
 
 
 def period_counts(spark: SparkSession, folder: str, as_of: Column | None = None) -> DataFrame:
