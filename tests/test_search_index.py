@@ -32,8 +32,10 @@ def test_reads_fewer_jobs(spark, table):
     grams = stored.NumberedTable(spark, f"{index}/trigrams").read_latest()
     assert search_index.possible_matches(jobs, grams, "émile").count() == 1
     assert search_index.needed_grams("in%bark_x") == ["ark", "bar"]
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
     plan = search_index.possible_matches(jobs, grams, "émile")._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(id), Or(EqualTo(id,900),GreaterThan(id,900))]" in plan
+    assert "PushedFilters: [Or(EqualTo(id,900),GreaterThan(id,900))]" in plan
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
 def test_jobs_stored_after_the_index_are_found(spark, table, monkeypatch):
