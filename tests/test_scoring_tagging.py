@@ -95,8 +95,8 @@ def test_hand_made_taxonomy_cases(spark):
         "skill string, skill_pos int, is_primary boolean, term string, term_pos int",
     )
     posts = spark.createDataFrame(
-        [(1, "Dotnet Developer", ""), (2, "Dotnet Developer", "Uses .NET"), (3, "Dev", ".NET developer remote"),
-         (4, "Graphic Designer", "Photoshop"), (5, None, None), (6, "DevOps", "Docker  and\tKubernetes, angular")],
+        [(1, "Dotnet Developer", ""), (2, "Dotnet Developer", "Uses .NET"), (3, "Backend builder", "Looks after a .NET payroll, remote"),
+         (4, "Pastry chef", "Sourdough and croissants"), (5, None, None), (6, "DevOps", "Docker  and\tKubernetes, angular")],
         "seq long, title string, description string",
     )
     scores = {r.seq: r.relevance_score for r in relevance.score_relevance(posts, terms).collect()}
