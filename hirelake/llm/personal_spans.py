@@ -134,16 +134,45 @@ def atom_edges(text: str) -> list[int]:
     return [m.start() for m in ATOM.finditer(text)] + [len(text)]
 
 
-def candidates(text: str, edges: list[int], ends: range) -> tuple[list[tuple[int, int]], np.ndarray]:
-    """Spans (from, to), counted in atoms, that end at one of ends, and their features."""
-    spans = [
+def all_spans(text: str, edges: list[int]) -> list[tuple[int, int]]:
+    """Spans (from, to), counted in atoms, that neither start nor end with white space."""
+    return [
         (i, j)
-        for j in ends
+        for j in range(1, len(edges))
         for i in range(max(0, j - MAX_ATOMS), j)
         if not text[edges[i]].isspace() and not text[edges[j] - 1].isspace()
     ]
+
+
+def features_of(text: str, edges: list[int], spans: list[tuple[int, int]]) -> np.ndarray:
     rows = [span_features(text, edges[i], edges[j]) for i, j in spans]
-    return spans, np.stack(rows) if rows else np.zeros((0, FEATURES))
+    return np.stack(rows) if rows else np.zeros((0, FEATURES))
+
+
+def character_sums(text: str, edges: list[int]) -> np.ndarray:
+    """How many digits, ASCII letters, '@', dots and white space come before each edge."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    lower = codes | 32
+    kinds = [(codes >= 48) & (codes <= 57), (lower >= 97) & (lower <= 122), codes == 64, codes == 46, (codes == 32) | (codes == 10)]
+    return np.stack([np.concatenate([[0], np.cumsum(k)])[edges] for k in kinds])
+
+
+def likely_spans(sums: np.ndarray, ends: range) -> list[tuple[int, int]]:
+    """Spans that end at one of ends and can be personal data.
+
+    They have an '@', or no letter and either 9 to 19 digits or four numbers
+    parted by dots. Counting characters rules out all others at once, so long
+    encoded passages cost little.
+    """
+    j = np.repeat(np.arange(ends.start, ends.stop), MAX_ATOMS)
+    i = j - np.tile(np.arange(MAX_ATOMS, 0, -1), len(ends))
+    i, j = i[i >= 0], j[i >= 0]
+    digits, letters, at, dots, _ = sums[:, j] - sums[:, i]
+    blanks = sums[4]
+    numbers = (digits >= 9) & (digits <= 19) | (dots == 3) & (j - i == 7)
+    inked = (blanks[i + 1] == blanks[i]) & (blanks[j] == blanks[j - 1])
+    found = ((at > 0) | (letters == 0) & numbers) & inked
+    return list(zip(i[found].tolist(), j[found].tolist()))
 
 
 def best_spans(text: str, weights: np.ndarray) -> list[tuple[float, Span]]:
@@ -154,11 +183,14 @@ def best_spans(text: str, weights: np.ndarray) -> list[tuple[float, Span]]:
     """
     edges = atom_edges(text)
     n = len(edges) - 1
+    sums = character_sums(text, edges)
     value, back = [0.0] * (n + 1), [None] * (n + 1)
     reached = 0
     for first in range(1, n + 1, ATOMS_AT_ONCE):
-        spans, features = candidates(text, edges, range(first, min(first + ATOMS_AT_ONCE, n + 1)))
-        scores = features @ weights
+        spans = likely_spans(sums, range(first, min(first + ATOMS_AT_ONCE, n + 1)))
+        if not spans:
+            continue
+        scores = features_of(text, edges, spans) @ weights
         for (i, j), kind, score in zip(spans, scores.argmax(axis=1).tolist(), scores.max(axis=1).tolist()):
             while reached < j:
                 reached += 1
@@ -185,7 +217,8 @@ class Passage:
     def __post_init__(self):
         self.edges = atom_edges(self.text)
         self.n = len(self.edges) - 1
-        self.spans, self.features = candidates(self.text, self.edges, range(1, self.n + 1))
+        self.spans = all_spans(self.text, self.edges)
+        self.features = features_of(self.text, self.edges, self.spans)
 
     def gold(self, spans: list[Span]) -> list[tuple[int, int]]:
         """(candidate, kind) of the given spans, as far as they are candidates."""

@@ -4,6 +4,7 @@ import random
 import re
 import string
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from hirelake.llm import personal_spans as ps
@@ -119,3 +120,32 @@ def test_random_strings_in_sensitive_context_are_novel():
     assert found >= 48
     assert scanner.spans("credential: database_connection_configuration_service_name") == []
     assert scanner.spans("private ================================ line") == []
+
+
+def test_span_search_equals_trying_every_segmentation():
+    texts = [f"call +1 (555) 010-99{n} or write to ann{n}@mail.example.org" for n in range(10, 30)] + [f"card {GOOD_CARD} ip 10.0.{n}.7" for n in range(20)]
+    weights = ps.train([t[a:b] for t in texts for a, b in ps.numeric_passages(t)]).weights
+
+    def best(n, edges, into):
+        if n == 0:
+            return 0.0
+        return max([best(n - 1, edges, into)] + [score + best(i, edges, into) for i, score in into.get(n, [])])
+
+    rng = random.Random(4)
+    parts = ["555", "010", "9999", "12", "@", ".", "-", " ", "(", ")", "ann", "/", "123456789"]
+    for _ in range(150):
+        text = "".join(rng.choice(parts) for _ in range(9))
+        edges = ps.atom_edges(text)
+        spans = ps.all_spans(text, edges)
+        into = {}
+        for (i, j), score in zip(spans, (ps.features_of(text, edges, spans) @ weights).max(axis=1)):
+            if score > 0:
+                into.setdefault(j, []).append((i, score))
+        assert abs(sum(score for score, _ in ps.best_spans(text, weights)) - best(len(edges) - 1, edges, into)) < 1e-9, text
+
+
+def test_long_encoded_passages_hold_no_spans():
+    text = "".join(random.Random(2).choices(string.ascii_letters + string.digits + "+/", k=200_000))
+    edges = ps.atom_edges(text)
+    assert len(ps.likely_spans(ps.character_sums(text, edges), range(1, len(edges)))) < 50
+    assert ps.best_spans(text, np.full((ps.FEATURES, len(ps.KINDS)), -1.0)) == []

@@ -64,3 +64,34 @@ def test_leaks_are_found_in_any_order_and_clean_texts_are_not(spark):
     assert found.where("doc_id = 8").first()["tiles"][0]["doc_word"] == 3000
     assert st.leaked_items(docs.limit(0), items).count() == 0
     assert st.leaked_items(docs, items.limit(0)).count() == 0
+
+
+def test_short_items_are_found_whole(spark):
+    docs = spark.createDataFrame([(1, "so: name the capital, please"), (2, "name a capital"), (3, "the capital")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Name the capital"), (2, "capital")], "item_id long, text string")
+    assert [tuple(r)[:3] for r in st.leaked_items(docs, items).collect()] == [(1, 1, 1.0)]
+
+
+def test_a_phrase_that_many_share_brings_no_pair(spark):
+    stem = "which of the following is"
+    docs = [(i, f"{stem} {passage(f'd{i}_', 8)}") for i in range(1000)]
+    items = [(i, f"{stem} {passage(f'i{i}_', 10)}") for i in range(1000)]
+    docs[7] = (7, f"before {items[3][1]} after")
+
+    def rows(pairs, id_name, tokens):
+        found = [(i, t.view("int64").tolist(), st.seed_hashes(t, 5).view("int64").tolist()) for i, t in ((i, st.tokens_of(x)) for i, x in pairs)]
+        return spark.createDataFrame(found, f"{id_name} long, {tokens} array<long>, seeds array<long>")
+
+    pairs = st.pairs_to_tile(rows(docs, "text_key", "tokens"), rows(items, "item_id", "item_tokens"), 5, 0.8)
+    assert [tuple(r) for r in pairs.collect()] == [(7, 3)]
+
+
+def test_no_leak_is_missed_by_leaving_out_frequent_seeds():
+    rng = random.Random(5)
+    for _ in range(300):
+        item = np.array([rng.randrange(5) for _ in range(rng.randrange(3, 16))], np.uint64)
+        doc = np.array([rng.randrange(5) for _ in range(20)] + list(item[rng.randrange(4) :]), np.uint64)
+        seeds = set(st.window_hashes(doc, 3).view("int64").tolist())
+        chosen = st.deciding_seeds(item, {s: rng.randrange(1, 9) for s in seeds}, 3, 0.8)
+        if sum(n for _, _, n in st.tile(doc, item, 3)) / len(item) >= 0.8:
+            assert seeds & set(chosen)
