@@ -298,6 +298,11 @@ def salary_band_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return market.salary_band_by_city(_t(spark, folder, "jobs"))
 
 
+def plan_searches(spark: SparkSession, folder: str, as_of: Column | None = None, max_age_days: int = 90) -> DataFrame:
+    """Roles with estimated pay that are due for a search: employer, title, number of jobs and the last search."""
+    return market.plan_searches(_t(spark, folder, "jobs"), _t(spark, folder, "searches"), _as_of(spark, folder, as_of), max_age_days)
+
+
 def discover_boards(spark: SparkSession, folder: str) -> DataFrame:
     """Employers with a career board that is not collected yet."""
     return market.discover_boards(_t(spark, folder, "jobs"), _t(spark, folder, "boards"))
