@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.text import company_key, keep_flagged
-from hirelake.operators import dedup, enrich, evidence, gates, market, relevance, salary, tagging
+from hirelake.operators import dedup, enrich, evidence, gates, market, relevance, salary, skill_discovery, tagging
 from hirelake.sources.tables import latest_time, read_table
 
 
@@ -40,6 +40,12 @@ def tag_skills(spark: SparkSession, folder: str) -> DataFrame:
     return relevance.tag_skills(_t(spark, folder, "postings"), _t(spark, folder, "skill_terms"))
 
 
+def discover_skill_terms(spark: SparkSession, folder: str, min_texts: int = 20) -> DataFrame:
+    """Phrases of job descriptions that go with a skill but are missing from the taxonomy."""
+    tax = relevance.load_taxonomy(_t(spark, folder, "skill_terms"))
+    return skill_discovery.discover_skill_terms(_t(spark, folder, "postings"), tax, min_texts)
+
+
 def filter_relevant(spark: SparkSession, folder: str, title_blacklist: Sequence[str] = (),
                     excluded_companies: Sequence[str] = (), min_score: float = gates.DEFAULT_MIN_SCORE) -> DataFrame:
     """Postings with no blacklisted title word, no excluded company and a high enough relevance score."""
