@@ -57,3 +57,10 @@ def test_first_stated_range_replaces_estimate(spark):
         "company string, title string, kind string, rank int, text string",
     )
     assert [tuple(r) for r in market.research_salaries(jobs, snippets).collect()] == [(1, "~₹5-9 LPA (est.)", "₹12-18 LPA")]
+
+
+def test_bodies_reach_python_a_few_at_a_time(spark):
+    """An Arrow batch would hold thousands of whole bodies."""
+    health = feed_health.source_health(feed_health.payload_contents(_payloads(spark, [(1, "shine", 200, "<p")])))
+    plan = health._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
