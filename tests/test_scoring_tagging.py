@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import rules
+from hirelake.functions.text import norm
 from hirelake.operators import gates, relevance, tagging
 from hirelake.operators.dedup import fingerprint_postings
 from hirelake.plans import postings as P
@@ -120,3 +121,17 @@ def test_scoring_plan_has_no_python(spark, sf_small):
     df = P.score_relevance(spark, sf_small)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_cities_are_found_without_building_the_text_for_every_term(spark):
+    vocab = tagging.CityVocabulary(((0, "bangalore", "Bengaluru"), (1, "pune", "Pune"), (2, "bengaluru", "Bengaluru")))
+    rows = spark.createDataFrame([("Pune, BENGALURU or Bangalore",), ("Oslo",), (None,)], "t string")
+    found = rows.select(tagging.cities_expr(F.lower("t"), vocab).alias("c"))
+    assert [r["c"] for r in found.collect()] == [["Bengaluru", "Pune"], [], []]
+    assert "lambda" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_whitespace_runs_of_any_kind_become_one_space(spark):
+    texts = [" A  b ", "a\u00a0b", "a \u2003\x1c b", "a\tb c", "a\n\n b\x1f", " ", "\t", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in rows.select(norm("t")).collect()] == [" ".join((t or "").lower().split()) for t in texts]
